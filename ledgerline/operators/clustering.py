@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ledgerline.operators.features import Ranges, assemble
+from ledgerline.operators.features import Ranges, assemble, minmax_scale, usable_rows
 
 VECTOR = "features"
 RAW_CLUSTER = "raw_cluster"
@@ -54,7 +54,7 @@ def fit_kmeans(features: DataFrame, scaled_columns: Sequence[str], original_colu
 
     ``features`` must already hold the assembled ``features`` vector column.
     Centres are unscaled with ``ranges`` and numbered by ascending original
-    coordinates.
+    coordinates, first to last.
     """
     if k < 2:
         raise ValueError("k must be at least 2")
@@ -65,7 +65,9 @@ def fit_kmeans(features: DataFrame, scaled_columns: Sequence[str], original_colu
         scaled = tuple(float(v) for v in centre)
         original = tuple(ranges.unscale(c, v) for c, v in zip(original_columns, scaled))
         centres.append((raw, original, scaled))
-    centres.sort(key=lambda item: item[1])
+    # Scaling is increasing, so scaled order is original order; rounding to
+    # 1e-9 scaled units lets coordinates equal up to float noise tie.
+    centres.sort(key=lambda item: tuple(round(v, 9) for v in item[2]))
     ordered = [(new, raw, orig, scaled) for new, (raw, orig, scaled) in enumerate(centres)]
     return Clustering(model, list(scaled_columns), list(original_columns), ordered)
 
@@ -112,3 +114,23 @@ def silhouette(assigned: DataFrame, cluster: str = "cluster", vector: str = VECT
 def persisted_features(df: DataFrame, scaled_columns: Sequence[str]) -> DataFrame:
     """Assemble ``scaled_columns`` into the vector column and keep it for repeated passes."""
     return assemble(df, scaled_columns, VECTOR).persist(StorageLevel.MEMORY_AND_DISK)
+
+
+def scaled_features(df: DataFrame, cols: Sequence[str], label: str | None = None):
+    """Usable rows of ``df`` with ``<c>_scaled`` columns and the vector; returns (features, ranges)."""
+    scaled, ranges = minmax_scale(usable_rows(df, cols, label), cols)
+    return persisted_features(scaled, [f"{c}_scaled" for c in cols]), ranges
+
+
+def kmeans(df: DataFrame, cols: Sequence[str], k: int, seed: int = 1):
+    """Scale ``cols`` over the usable rows and fit k-means; returns (features, clustering)."""
+    feats, ranges = scaled_features(df, cols)
+    return feats, fit_kmeans(feats, [f"{c}_scaled" for c in cols], cols, ranges, k, seed)
+
+
+def kmeans_centres(df: DataFrame, cols: Sequence[str], k: int, seed: int = 1) -> DataFrame:
+    """``cluster``, centre coordinates in original units and ``n_points``."""
+    feats, fitted = kmeans(df, cols, k, seed)
+    sizes = cluster_sizes(assign(fitted, feats))
+    feats.unpersist()
+    return centres_frame(df.sparkSession, fitted, sizes)

@@ -156,12 +156,8 @@ FROM points_2d
 
 
 def _cluster(spark: SparkSession, tables_dir: str, cols: Sequence[str], k: int):
-    dims = len(cols)
-    scaled, ranges = _scaled(_points(spark, tables_dir, dims).select("point_id", *cols), cols)
-    scaled_cols = [f"{c}_scaled" for c in cols]
-    feats = clustering.persisted_features(scaled, scaled_cols)
-    fitted = clustering.fit_kmeans(feats, scaled_cols, cols, ranges, k, SEED)
-    return feats, fitted
+    df = _points(spark, tables_dir, len(cols)).select("point_id", *cols)
+    return clustering.kmeans(df, cols, k, SEED)
 
 
 def kmeans_assign_2d(spark: SparkSession, tables_dir: str, k: int = K) -> DataFrame:
@@ -171,10 +167,8 @@ def kmeans_assign_2d(spark: SparkSession, tables_dir: str, k: int = K) -> DataFr
 
 
 def _centres(spark: SparkSession, tables_dir: str, cols: Sequence[str], k: int) -> DataFrame:
-    feats, fitted = _cluster(spark, tables_dir, cols, k)
-    sizes = clustering.cluster_sizes(clustering.assign(fitted, feats))
-    feats.unpersist()
-    return clustering.centres_frame(spark, fitted, sizes)
+    df = _points(spark, tables_dir, len(cols)).select(*cols)
+    return clustering.kmeans_centres(df, cols, k, SEED)
 
 
 def kmeans_centers_2d(spark: SparkSession, tables_dir: str, k: int = K) -> DataFrame:
@@ -255,9 +249,8 @@ def silhouette_sweep(spark: SparkSession, tables_dir: str, low: int = SWEEP_LOW,
 
     The feature table is built and persisted once and every fit reuses it.
     """
-    scaled, ranges = _scaled(_points(spark, tables_dir).select("point_id", *XY), XY)
+    feats, ranges = clustering.scaled_features(_points(spark, tables_dir).select(*XY), XY)
     scaled_cols = ["a_scaled", "b_scaled"]
-    feats = clustering.persisted_features(scaled, scaled_cols)
     rows = []
     for k in range(max(low, 2), high + 1):
         fitted = clustering.fit_kmeans(feats, scaled_cols, XY, ranges, k, SEED)
