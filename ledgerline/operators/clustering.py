@@ -19,7 +19,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ledgerline.operators.features import Ranges, assemble, minmax_scale, usable_rows
+from ledgerline.operators.features import Ranges, assemble, index_labels, minmax_scale, usable_rows
+from ledgerline.operators.relational import top_n
 
 VECTOR = "features"
 RAW_CLUSTER = "raw_cluster"
@@ -134,3 +135,39 @@ def kmeans_centres(df: DataFrame, cols: Sequence[str], k: int, seed: int = 1) ->
     sizes = cluster_sizes(assign(fitted, feats))
     feats.unpersist()
     return centres_frame(df.sparkSession, fitted, sizes)
+
+
+def label_cluster_scores(df: DataFrame, cols: Sequence[str], label: str, k: int, seed: int = 1,
+                         target: str | None = None, score_name: str = "label_total") -> DataFrame:
+    """Cluster on scaled ``cols`` plus the frequency-ranked label index, then score clusters.
+
+    The label index (0.0 for the commonest label, 1.0 for the next, ...) is a
+    third feature, scaled like the others. Each cluster's score is the sum of
+    the label index over its points (with two labels: how many carry the
+    rarer one) or, with ``target``, the number of points whose label equals
+    it. Returns ``cluster``, the centre in original units (``cols`` and
+    ``label_coord``), ``n_points`` and the score.
+    """
+    usable = usable_rows(df, cols, label)
+    indexed = index_labels(usable, label, "label_index")
+    feature_cols = [*cols, "label_index"]
+    feats, ranges = scaled_features(indexed, feature_cols)
+    fitted = fit_kmeans(feats, [f"{c}_scaled" for c in feature_cols], feature_cols, ranges, k, seed)
+    score = F.col("label_index") if target is None else F.when(F.col(label) == target, 1.0).otherwise(0.0)
+    stats = {r["cluster"]: (r["n"], r["s"]) for r in assign(fitted, feats).groupBy("cluster").agg(
+        F.count(F.lit(1)).alias("n"), F.sum(score).alias("s")).collect()}
+    feats.unpersist()
+    schema = T.StructType(
+        [T.StructField("cluster", T.IntegerType(), False)]
+        + [T.StructField(c, T.DoubleType(), True) for c in [*cols, "label_coord"]]
+        + [T.StructField("n_points", T.LongType(), False), T.StructField(score_name, T.DoubleType(), True)])
+    rows = [(new, *orig, int(stats.get(new, (0, 0.0))[0]), float(stats.get(new, (0, 0.0))[1] or 0.0))
+            for new, _, orig, _ in fitted.centres]
+    return df.sparkSession.createDataFrame(rows, schema)
+
+
+def top_label_clusters(scores: DataFrame, cols: Sequence[str], n: int = 2,
+                       score_name: str = "label_total") -> DataFrame:
+    """The ``n`` clusters with the highest score, highest first (ties to the lower number)."""
+    order = [F.col(score_name).desc(), F.col("cluster").asc()]
+    return top_n(scores, n, order).select("rank", "cluster", *cols, score_name)

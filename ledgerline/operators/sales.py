@@ -46,8 +46,9 @@ def best_selling_days(df: DataFrame, n: int = 10, date: str = "orderdate",
     return rank_days(daily_sales(df.select(date, quantity, price), date, quantity, price), n)
 
 
-# The same ranking as one SQL statement over a registered view of the export.
-BEST_SELLING_DAYS_SQL = """
+# The same ranking as one Spark SQL statement over a registered view of the export;
+# {view} names the view and {n} the number of days.
+RANKED_DAYS_SPARK_SQL = """
 SELECT CAST(ROW_NUMBER() OVER (ORDER BY total_sales DESC NULLS LAST,
                                         order_date ASC NULLS LAST) AS INT) AS rank,
        order_date, total_sales

@@ -181,54 +181,25 @@ def kmeans_centers_3d(spark: SparkSession, tables_dir: str, k: int = K) -> DataF
     return _centres(spark, tables_dir, XYZ, k)
 
 
-def _label_clusters(spark: SparkSession, tables_dir: str, k: int):
-    scaled, ranges = _labelled(spark, tables_dir)
-    cols = (*XY, "label_index")
-    scaled_cols = [f"{c}_scaled" for c in cols]
-    feats = clustering.persisted_features(scaled, scaled_cols)
-    fitted = clustering.fit_kmeans(feats, scaled_cols, cols, ranges, k, SEED)
-    return feats, fitted
-
-
-def _cluster_scores(spark: SparkSession, tables_dir: str, k: int, score: F.Column, name: str):
-    """Centres (a, b, label coordinate), sizes and a per-cluster score sum."""
-    feats, fitted = _label_clusters(spark, tables_dir, k)
-    assigned = clustering.assign(fitted, feats)
-    stats = {r["cluster"]: (r["n"], r["s"]) for r in assigned.groupBy("cluster").agg(
-        F.count(F.lit(1)).alias("n"), F.sum(score).alias("s")).collect()}
-    feats.unpersist()
-    schema = T.StructType([
-        T.StructField("cluster", T.IntegerType(), False),
-        T.StructField("a", T.DoubleType(), True),
-        T.StructField("b", T.DoubleType(), True),
-        T.StructField("label_coord", T.DoubleType(), True),
-        T.StructField("n_points", T.LongType(), False),
-        T.StructField(name, T.DoubleType(), True),
-    ])
-    rows = [(new, *orig, int(stats.get(new, (0, None))[0]),
-             float(stats[new][1]) if new in stats and stats[new][1] is not None else 0.0)
-            for new, _, orig, _ in fitted.centres]
-    return spark.createDataFrame(rows, schema)
+def _label_scores(spark: SparkSession, tables_dir: str, k: int, target: str | None, name: str) -> DataFrame:
+    df = _points(spark, tables_dir).select(*XY, "LABEL")
+    return clustering.label_cluster_scores(df, XY, "LABEL", k, SEED, target, name)
 
 
 def cluster_label_totals(spark: SparkSession, tables_dir: str, k: int = K) -> DataFrame:
     """Clusters of (a, b, label index): centres, sizes and the sum of the label index."""
-    return _cluster_scores(spark, tables_dir, k, F.col("label_index"), "label_total")
+    return _label_scores(spark, tables_dir, k, None, "label_total")
 
 
 def fatal_cluster_centers(spark: SparkSession, tables_dir: str, k: int = K, n: int = 2) -> DataFrame:
     """Centres (a, b) of the clusters with the highest label-index totals, highest first."""
-    scores = cluster_label_totals(spark, tables_dir, k)
-    return relational.top_n(scores, n, [F.col("label_total").desc(), F.col("cluster").asc()]).select(
-        "rank", "cluster", "a", "b", "label_total")
+    return clustering.top_label_clusters(cluster_label_totals(spark, tables_dir, k), XY, n, "label_total")
 
 
 def fatal_indicator_centers(spark: SparkSession, tables_dir: str, k: int = K, n: int = 2) -> DataFrame:
     """As fatal_cluster_centers, scoring clusters by their number of Fatal points."""
-    indicator = F.when(F.col("LABEL") == TARGET_LABEL, 1.0).otherwise(0.0)
-    scores = _cluster_scores(spark, tables_dir, k, indicator, "fatal_points")
-    return relational.top_n(scores, n, [F.col("fatal_points").desc(), F.col("cluster").asc()]).select(
-        "rank", "cluster", "a", "b", "fatal_points")
+    scores = _label_scores(spark, tables_dir, k, TARGET_LABEL, "fatal_points")
+    return clustering.top_label_clusters(scores, XY, n, "fatal_points")
 
 
 def silhouette_by_label(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from ledgerline.operators import quality, relational, sales
 from ledgerline.session import new_work_path
-from ledgerline.sources.tables import read_table
+from ledgerline.sources.exports import read_order_export
+from ledgerline.sources.tables import read_table, sql_over_views
 
 _LINE_KEY = ["ordernumber", "orderlinenumber", "orderdate", "quantityordered", "priceeach"]
 
@@ -210,3 +211,19 @@ def retail_lines_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
     base = new_work_path(spark, "order-lines-split")
     clean, quarantine = quality.write_split(flagged, f"{base}/clean", f"{base}/quarantine")
     return quality.read_split(spark, clean, quarantine)
+
+
+def best_selling_days_from_export(spark: SparkSession, export_path: str, n: int = 10,
+                                  show: bool = True) -> DataFrame:
+    """The best-selling days straight from the semicolon-delimited export files.
+
+    Loads the export (header row first, declared schema), exposes it as the
+    view ``order_lines`` and ranks the days in Spark SQL; with ``show`` the
+    ranking is printed to standard output as well.
+    """
+    export = read_order_export(spark, export_path)
+    ranked = sql_over_views(spark, sales.RANKED_DAYS_SPARK_SQL.format(view="order_lines", n=int(n)),
+                            order_lines=export)
+    if show:
+        ranked.show(n, truncate=False)
+    return ranked
