@@ -18,7 +18,7 @@ from ledgerline.operators.relational import not_missing
 
 # Dictionaries up to this many rows are broadcast to every task; larger ones
 # are joined with a shuffle instead.
-BROADCAST_ROW_LIMIT = 1_000_000
+BROADCAST_ROW_LIMIT = 100_000
 
 
 def usable_rows(df: DataFrame, features: Sequence[str], label: str | None = None) -> DataFrame:
@@ -84,12 +84,20 @@ def label_dictionary(df: DataFrame, label: str) -> DataFrame:
 
 
 def join_dictionary(df: DataFrame, dictionary: DataFrame, left_key: str, right_key: str) -> DataFrame:
-    """Inner join to a dictionary, broadcasting it when its size is checked to be small."""
+    """Inner join to a dictionary, broadcasting it only when its size is known to be small.
+
+    The dictionary is computed once and fetched with a row limit; when it fits
+    under BROADCAST_ROW_LIMIT the fetched rows are broadcast to every task,
+    otherwise the lazily defined dictionary is joined with a shuffle (where
+    adaptive execution can still split a skewed key).
+    """
     dictionary = dictionary.withColumnRenamed(right_key, "__dict_key")
-    size = dictionary.count()
-    if size <= BROADCAST_ROW_LIMIT:
-        dictionary = F.broadcast(dictionary)
-    joined = df.join(dictionary, df[left_key] == dictionary["__dict_key"], "inner")
+    rows = dictionary.limit(BROADCAST_ROW_LIMIT + 1).collect()
+    if len(rows) <= BROADCAST_ROW_LIMIT:
+        small = df.sparkSession.createDataFrame(rows, dictionary.schema)
+        joined = df.join(F.broadcast(small), df[left_key] == small["__dict_key"], "inner")
+    else:
+        joined = df.join(dictionary, df[left_key] == dictionary["__dict_key"], "inner")
     return joined.drop("__dict_key")
 
 

@@ -128,3 +128,24 @@ def year_total(df: DataFrame, value: int, year: str = "year", amount: str = "eur
     """
     return (yearly_totals(df.where(F.col(year) == F.lit(value)), year, amount)
             .select("year", "total"))
+
+
+def customer_key(name: str = "customername") -> Column:
+    """Customer name compared without case and surrounding spaces."""
+    return F.lower(F.trim(F.col(name)))
+
+
+def top_customers(df: DataFrame, n: int = 10, name: str = "customername",
+                  quantity: str = "quantityordered", price: str = "priceeach") -> DataFrame:
+    """The ``n`` customers with the highest revenue, names normalised for case and spaces.
+
+    ``customer`` is the normalised name; ``n_lines`` counts all the customer's
+    lines and ``revenue`` sums their non-null revenues. One customer may hold a
+    large share of all lines: the partial aggregation sums it inside every
+    task, so the shuffle carries one row per customer and task.
+    """
+    totals = (df.select(customer_key(name).alias("customer"), revenue(quantity, price).alias("revenue"))
+              .groupBy("customer")
+              .agg(F.count(F.lit(1)).alias("n_lines"), F.sum("revenue").alias("revenue")))
+    order = [F.col("revenue").desc_nulls_last(), F.col("customer").asc()]
+    return top_n(totals, n, order).select("rank", "customer", "n_lines", "revenue")

@@ -163,6 +163,7 @@ def _cluster(spark: SparkSession, tables_dir: str, cols: Sequence[str], k: int):
 def kmeans_assign_2d(spark: SparkSession, tables_dir: str, k: int = K) -> DataFrame:
     """Each usable 2-D point with its k-means cluster, clusters numbered by centre (a, b)."""
     feats, fitted = _cluster(spark, tables_dir, XY, k)
+    feats.unpersist()  # the lazy result rescans and rescales once when it is used
     return clustering.assign(fitted, feats).select("point_id", "cluster")
 
 

@@ -227,3 +227,19 @@ def best_selling_days_from_export(spark: SparkSession, export_path: str, n: int
     if show:
         ranked.show(n, truncate=False)
     return ranked
+
+
+def retail_top_customers(spark: SparkSession, tables_dir: str, n: int = 10) -> DataFrame:
+    """Ten customers with the highest revenue, names compared without case or surrounding spaces."""
+    df = _order_lines(spark, tables_dir, ["customername", "quantityordered", "priceeach"])
+    return sales.top_customers(df, n)
+
+
+RETAIL_TOP_CUSTOMERS_SQL = """
+SELECT CAST(ROW_NUMBER() OVER (ORDER BY revenue DESC NULLS LAST, customer) AS INTEGER) AS rank,
+       customer, n_lines, revenue
+FROM (SELECT lower(trim(customername)) AS customer, COUNT(*) AS n_lines,
+             SUM(CAST(quantityordered AS DOUBLE) * priceeach) AS revenue
+      FROM order_lines GROUP BY 1)
+QUALIFY rank <= 10
+"""

@@ -27,6 +27,7 @@ CASES = [
     (retail.order_lines_preview, retail.ORDER_LINES_PREVIEW_SQL),
     (retail.combined_best_days, retail.COMBINED_BEST_DAYS_SQL),
     (retail.feed_daily_sales_batch, retail.FEED_DAILY_SALES_BATCH_SQL),
+    (retail.retail_top_customers, retail.RETAIL_TOP_CUSTOMERS_SQL),
     (reports.typed_sales_records, reports.TYPED_SALES_RECORDS_SQL),
     (reports.report_year_records, reports.REPORT_YEAR_RECORDS_SQL),
     (reports.report_year_total, reports.REPORT_YEAR_TOTAL_SQL),
