@@ -10,7 +10,6 @@ from ledgerline.functions.primes import prime_factors
 from ledgerline.functions.sales import order_day, revenue
 from ledgerline.functions.text import (
     ascii_digit_count,
-    distinct_token_counts,
     is_blank,
     non_space_length,
     tokens,
@@ -20,7 +19,6 @@ from ledgerline.functions.text import (
 __all__ = [
     "ascii_digit_count",
     "bracket_profile",
-    "distinct_token_counts",
     "is_blank",
     "non_space_length",
     "order_day",

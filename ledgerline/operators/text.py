@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 from ledgerline.functions.brackets import bracket_profile
 from ledgerline.functions.text import (
     ascii_digit_count,
-    distinct_token_counts,
     is_blank,
     non_space_length,
     tokens,
@@ -81,14 +80,18 @@ def word_frequencies(df: DataFrame, line: str = "line") -> DataFrame:
 def word_line_frequencies(df: DataFrame, line: str = "line") -> DataFrame:
     """``word, n, n_lines``: occurrences and number of lines containing each token.
 
-    Each line first collapses to its distinct tokens with their counts, so the
-    single shuffle on ``word`` carries (word, count) pairs that are distinct per
-    line, and ``n_lines`` is a plain count instead of a distinct count.
+    Every token is emitted once with (n=1, l=0) and every distinct token of a
+    line once more with (n=0, l=1), so one shuffle on ``word`` after a map-side
+    partial sum gives both counts. This reads the line column twice instead of
+    shuffling one row per (word, line) pair, and needs no distinct aggregate.
     """
-    per_line = distinct_token_counts(df, tokens(line), "t")
-    return (per_line.groupBy(F.col("t.word").alias("word"))
-            .agg(F.sum(F.col("t.n").cast("bigint")).alias("n"),
-                 F.count(F.lit(1)).alias("n_lines")))
+    toks = df.select(tokens(line).alias("toks"))
+    occurrences = toks.select(F.explode("toks").alias("word"), F.lit(1).alias("n"), F.lit(0).alias("l"))
+    holders = toks.select(F.explode(F.array_distinct("toks")).alias("word"), F.lit(0).alias("n"),
+                          F.lit(1).alias("l"))
+    return (occurrences.unionByName(holders)
+            .groupBy("word")
+            .agg(F.sum("n").cast("bigint").alias("n"), F.sum("l").cast("bigint").alias("n_lines")))
 
 
 def corpus_statistics(df: DataFrame, by: Sequence[str] = ("corpus",), line: str = "line",
