@@ -11,13 +11,14 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.ml.feature import VectorAssembler
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ledgerline.operators.relational import not_missing
 
-# Dictionaries up to this many rows are broadcast to every task; larger ones
-# are joined with a shuffle instead.
+# Dictionaries up to this many rows are numbered on the driver and broadcast
+# to every task; larger ones are numbered and joined in a distributed way.
 BROADCAST_ROW_LIMIT = 100_000
 
 
@@ -71,34 +72,45 @@ def minmax_scale(df: DataFrame, features: Sequence[str], ranges: Ranges | None =
     return df.select("*", *[ranges.scaled(c).alias(f"{c}{suffix}") for c in features]), ranges
 
 
+_DICTIONARY_SCHEMA = T.StructType([
+    T.StructField("label", T.StringType(), False),
+    T.StructField("label_index", T.DoubleType(), False),
+    T.StructField("n", T.LongType(), False),
+])
+
+
 def label_dictionary(df: DataFrame, label: str) -> DataFrame:
     """``label, label_index, n``: labels numbered from 0.0 by falling frequency.
 
     Equal counts are ordered by the label itself (binary, i.e. code-point,
-    order). The window runs over the aggregated labels, one row per label.
+    order). The counts are a partial-plus-final aggregation; their sorted head
+    is fetched with a row limit (a bounded top-k). When every label fits under
+    BROADCAST_ROW_LIMIT the dictionary is numbered on the driver and returned
+    as a small local table; otherwise the distributed sort is numbered with
+    per-partition offsets (``zipWithIndex``), so no task holds all labels.
     """
+    spark = df.sparkSession
     counts = df.where(F.col(label).isNotNull()).groupBy(F.col(label).alias("label")).agg(
         F.count(F.lit(1)).alias("n"))
-    order = Window.orderBy(F.col("n").desc(), F.col("label").asc())
-    return counts.select("label", (F.row_number().over(order) - 1).cast("double").alias("label_index"), "n")
+    ordered = counts.orderBy(F.col("n").desc(), F.col("label").asc())
+    head = ordered.limit(BROADCAST_ROW_LIMIT + 1).collect()
+    if len(head) <= BROADCAST_ROW_LIMIT:
+        rows = [(r["label"], float(i), r["n"]) for i, r in enumerate(head)]
+        return spark.createDataFrame(rows, _DICTIONARY_SCHEMA)
+    numbered = ordered.rdd.zipWithIndex().map(lambda pair: (pair[0][0], float(pair[1]), pair[0][1]))
+    return spark.createDataFrame(numbered, _DICTIONARY_SCHEMA)
 
 
 def join_dictionary(df: DataFrame, dictionary: DataFrame, left_key: str, right_key: str) -> DataFrame:
-    """Inner join to a dictionary, broadcasting it only when its size is known to be small.
+    """Inner join to a dictionary: broadcast when it is a small local table, else shuffled.
 
-    The dictionary is computed once and fetched with a row limit; when it fits
-    under BROADCAST_ROW_LIMIT the fetched rows are broadcast to every task,
-    otherwise the lazily defined dictionary is joined with a shuffle (where
-    adaptive execution can still split a skewed key).
+    A local table was already bounded by BROADCAST_ROW_LIMIT rows when it was
+    built; a distributed one is joined with a shuffle, where adaptive
+    execution can still split a skewed key.
     """
     dictionary = dictionary.withColumnRenamed(right_key, "__dict_key")
-    rows = dictionary.limit(BROADCAST_ROW_LIMIT + 1).collect()
-    if len(rows) <= BROADCAST_ROW_LIMIT:
-        small = df.sparkSession.createDataFrame(rows, dictionary.schema)
-        joined = df.join(F.broadcast(small), df[left_key] == small["__dict_key"], "inner")
-    else:
-        joined = df.join(dictionary, df[left_key] == dictionary["__dict_key"], "inner")
-    return joined.drop("__dict_key")
+    right = F.broadcast(dictionary) if dictionary.isLocal() else dictionary
+    return df.join(right, df[left_key] == right["__dict_key"], "inner").drop("__dict_key")
 
 
 def index_labels(df: DataFrame, label: str, out: str = "label_index") -> DataFrame:

@@ -21,7 +21,6 @@ from pyspark.sql import types as T
 from pyspark import cloudpickle
 
 from ledgerline.functions.text import tokens
-from ledgerline.session import shared_dir
 
 
 def approx_distinct_words(df: DataFrame, line: str = "line", rsd: float = 0.01) -> DataFrame:
@@ -34,7 +33,7 @@ def approx_distinct_words(df: DataFrame, line: str = "line", rsd: float = 0.01)
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _SUMMARY_SCHEMA = T.StructType([
-    T.StructField("word", T.StringType(), True),
+    T.StructField("word", T.StringType(), False),
     T.StructField("n", T.LongType(), False),
 ])
 
@@ -42,20 +41,16 @@ _SUMMARY_SCHEMA = T.StructType([
 def _misra_gries(k: int):
     def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         counters = pd.Series(dtype="int64")
-        total = 0
         for batch in batches:
             words = batch["word"]
-            total += len(words)
             counters = counters.add(words.value_counts(), fill_value=0).astype("int64")
             if len(counters) > k:
                 # Subtract the (k+1)-th largest count from every counter and keep
                 # the positive ones: at most k survive, each under-counted by the
-                # total subtracted so far, which never exceeds total / (k + 1).
+                # total subtracted so far, which never exceeds N_task / (k + 1).
                 cut = counters.nlargest(k + 1).iloc[-1]
                 counters = counters[counters > cut] - cut
-        out = pd.DataFrame({"word": counters.index.astype(object), "n": counters.to_numpy()})
-        # A null word carries the task's token count, so N arrives with the summaries.
-        yield pd.concat([out, pd.DataFrame({"word": [None], "n": [total]})], ignore_index=True)
+        yield pd.DataFrame({"word": counters.index.astype(object), "n": counters.to_numpy()})
 
     return summarize
 
@@ -73,12 +68,10 @@ def frequent_words(df: DataFrame, threshold: float = 0.001, line: str = "line",
     if not 0 < error < threshold:
         raise ValueError("error must lie strictly between 0 and threshold")
     k = max(1, math.ceil(1 / error) - 1)
+    # N is a JVM-side sum of token counts per line; nothing is exploded for it.
+    n_tokens = df.agg(F.coalesce(F.sum(F.size(tokens(line))), F.lit(0))).first()[0]
+    cutoff = (threshold - error) * n_tokens
     words = df.select(F.explode(tokens(line)).alias("word"))
     summaries = words.mapInPandas(_misra_gries(k), _SUMMARY_SCHEMA)
-    shared_dir(df.sparkSession)  # the merged summaries are checkpointed there
-    merged = summaries.groupBy("word").agg(F.sum("n").alias("n")).checkpoint(eager=True)
-    total = merged.where(F.col("word").isNull()).first()
-    n_tokens = int(total["n"]) if total is not None else 0
-    cutoff = (threshold - error) * n_tokens
-    return (merged.where(F.col("word").isNotNull() & (F.col("n") > F.lit(cutoff)))
-            .select("word", F.col("n").cast("bigint").alias("approx_n")))
+    merged = summaries.groupBy("word").agg(F.sum("n").alias("n"))
+    return merged.where(F.col("n") > F.lit(cutoff)).select("word", F.col("n").cast("bigint").alias("approx_n"))

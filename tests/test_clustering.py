@@ -146,3 +146,15 @@ def test_silhouette_by_label_matches_brute_force(spark, tables_dir):
     x = np.array([[r["a_scaled"], r["b_scaled"]] for r in labelled])
     g = np.array([r["label_index"] for r in labelled])
     assert got == pytest.approx(brute_silhouette(x, g), rel=1e-9)
+
+
+def test_large_dictionary_is_numbered_distributed(spark, monkeypatch):
+    monkeypatch.setattr(features, "BROADCAST_ROW_LIMIT", 2)
+    labels = ["b", "a", "c", "c", "d", "d", "d", None]
+    df = spark.createDataFrame([(i, v) for i, v in enumerate(labels)], "point_id long, LABEL string")
+    dictionary = features.label_dictionary(df, "LABEL")
+    assert not dictionary.isLocal()
+    got = {r["label"]: r["label_index"] for r in dictionary.collect()}
+    assert got == {"d": 0.0, "c": 1.0, "a": 2.0, "b": 3.0}
+    indexed = {r["point_id"]: r["label_index"] for r in features.index_labels(df, "LABEL").collect()}
+    assert indexed == {i: got[v] for i, v in enumerate(labels) if v is not None}

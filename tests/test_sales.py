@@ -92,3 +92,15 @@ def test_largest_line_tie_break(spark):
     top = sales.largest_line(df).first()
     assert (top["ordernumber"], top["orderlinenumber"], top["revenue"]) == (1, 1, 6.0)
     assert sales.largest_line(df.where(F.col("quantityordered").isNull())).count() == 0
+
+
+def test_results_do_not_depend_on_partitioning(spark, tables_dir):
+    from ledgerline.operators import text
+    lines = spark.read.parquet(f"{tables_dir}/order_lines.parquet")
+    words = spark.read.parquet(f"{tables_dir}/text_lines.parquet")
+    results = []
+    for parts in (1, 3, 11):
+        days = [tuple(r)[:2] for r in sales.best_selling_days(lines.repartition(parts), 10).collect()]
+        freq = sorted(map(tuple, text.word_line_frequencies(words.repartition(parts)).collect()))
+        results.append((days, freq))
+    assert results[0] == results[1] == results[2]
