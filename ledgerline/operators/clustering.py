@@ -12,7 +12,6 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.evaluation import ClusteringEvaluator
 from pyspark.sql import DataFrame, SparkSession
@@ -112,15 +111,14 @@ def silhouette(assigned: DataFrame, cluster: str = "cluster", vector: str = VECT
     return float(evaluator.evaluate(assigned.withColumn(cluster, F.col(cluster).cast("double"))))
 
 
-def persisted_features(df: DataFrame, scaled_columns: Sequence[str]) -> DataFrame:
-    """Assemble ``scaled_columns`` into the vector column and keep it for repeated passes."""
-    return assemble(df, scaled_columns, VECTOR).persist(StorageLevel.MEMORY_AND_DISK)
-
-
 def scaled_features(df: DataFrame, cols: Sequence[str], label: str | None = None):
-    """Usable rows of ``df`` with ``<c>_scaled`` columns and the vector; returns (features, ranges)."""
+    """Usable rows of ``df`` with ``<c>_scaled`` columns and the vector; returns (features, ranges).
+
+    The result is not cached: MLlib caches the compact vectors it iterates
+    over for the duration of a fit, and later passes rescan the input.
+    """
     scaled, ranges = minmax_scale(usable_rows(df, cols, label), cols)
-    return persisted_features(scaled, [f"{c}_scaled" for c in cols]), ranges
+    return assemble(scaled, [f"{c}_scaled" for c in cols], VECTOR), ranges
 
 
 def kmeans(df: DataFrame, cols: Sequence[str], k: int, seed: int = 1):
@@ -133,7 +131,6 @@ def kmeans_centres(df: DataFrame, cols: Sequence[str], k: int, seed: int = 1) ->
     """``cluster``, centre coordinates in original units and ``n_points``."""
     feats, fitted = kmeans(df, cols, k, seed)
     sizes = cluster_sizes(assign(fitted, feats))
-    feats.unpersist()
     return centres_frame(df.sparkSession, fitted, sizes)
 
 
@@ -156,7 +153,6 @@ def label_cluster_scores(df: DataFrame, cols: Sequence[str], label: str, k: int,
     score = F.col("label_index") if target is None else F.when(F.col(label) == target, 1.0).otherwise(0.0)
     stats = {r["cluster"]: (r["n"], r["s"]) for r in assign(fitted, feats).groupBy("cluster").agg(
         F.count(F.lit(1)).alias("n"), F.sum(score).alias("s")).collect()}
-    feats.unpersist()
     schema = T.StructType(
         [T.StructField("cluster", T.IntegerType(), False)]
         + [T.StructField(c, T.DoubleType(), True) for c in [*cols, "label_coord"]]

@@ -163,7 +163,6 @@ def _cluster(spark: SparkSession, tables_dir: str, cols: Sequence[str], k: int):
 def kmeans_assign_2d(spark: SparkSession, tables_dir: str, k: int = K) -> DataFrame:
     """Each usable 2-D point with its k-means cluster, clusters numbered by centre (a, b)."""
     feats, fitted = _cluster(spark, tables_dir, XY, k)
-    feats.unpersist()  # the lazy result rescans and rescales once when it is used
     return clustering.assign(fitted, feats).select("point_id", "cluster")
 
 
@@ -207,10 +206,8 @@ def silhouette_by_label(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Mean silhouette of the scaled (a, b) points grouped by their label."""
     usable = features.usable_rows(_points(spark, tables_dir).select("point_id", *XY, "LABEL"), XY, "LABEL")
     indexed = features.index_labels(usable, "LABEL", "group")
-    scaled, _ = features.minmax_scale(indexed, XY)
-    feats = clustering.persisted_features(scaled, ["a_scaled", "b_scaled"])
+    feats, _ = clustering.scaled_features(indexed, XY)
     score = clustering.silhouette(feats, "group")
-    feats.unpersist()
     schema = T.StructType([T.StructField("silhouette", T.DoubleType(), True)])
     return spark.createDataFrame([(score,)], schema)
 
@@ -219,7 +216,7 @@ def silhouette_sweep(spark: SparkSession, tables_dir: str, low: int = SWEEP_LOW,
                      high: int = SWEEP_HIGH) -> DataFrame:
     """For each k in [low, high], k-means on the scaled 2-D points and its silhouette.
 
-    The feature table is built and persisted once and every fit reuses it.
+    The feature table is defined once; each fit caches its own vectors.
     """
     feats, ranges = clustering.scaled_features(_points(spark, tables_dir).select(*XY), XY)
     scaled_cols = ["a_scaled", "b_scaled"]
@@ -227,7 +224,6 @@ def silhouette_sweep(spark: SparkSession, tables_dir: str, low: int = SWEEP_LOW,
     for k in range(max(low, 2), high + 1):
         fitted = clustering.fit_kmeans(feats, scaled_cols, XY, ranges, k, SEED)
         rows.append((k, clustering.silhouette(clustering.assign(fitted, feats))))
-    feats.unpersist()
     schema = T.StructType([T.StructField("k", T.IntegerType(), False),
                            T.StructField("silhouette", T.DoubleType(), True)])
     return spark.createDataFrame(rows, schema)
@@ -237,7 +233,6 @@ def kmeans_silhouette_3d(spark: SparkSession, tables_dir: str, k: int = K) -> Da
     """Silhouette of the k-means clustering of the scaled 3-D points."""
     feats, fitted = _cluster(spark, tables_dir, XYZ, k)
     score = clustering.silhouette(clustering.assign(fitted, feats))
-    feats.unpersist()
     schema = T.StructType([T.StructField("k", T.IntegerType(), False),
                            T.StructField("silhouette", T.DoubleType(), True)])
     return spark.createDataFrame([(k, score)], schema)
