@@ -1,6 +1,6 @@
 """Text analytics over corpora stored one row per line.
 
-The articles corpus is the reference input for the single-statistic
+The articles corpus is the input of the single-statistic
 analyses; word frequencies and bracket checks run over both corpora.
 """
 

@@ -23,7 +23,7 @@ def read_table(spark: SparkSession, tables_dir: str, name: str,
 
 
 def typed_records(spark: SparkSession, rows, schema: StructType) -> DataFrame:
-    """A typed table from in-memory records (small reference inputs only)."""
+    """A typed table from in-memory records (small inline inputs only)."""
     return spark.createDataFrame(rows, schema)
 
 
