@@ -172,12 +172,41 @@ def balanced_parentheses(spark: SparkSession, tables_dir: str) -> DataFrame:
     return text.balanced_parentheses(_lines(spark, tables_dir, None, ("line_id", "line")))
 
 
+# Bracket profile per line in SQL: the running depth over the line's ( and )
+# characters, its minimum and its final value.
+BRACKET_PROFILE_SQL = """
+WITH b AS (SELECT line_id, corpus, file_name, regexp_replace(line, '[^()]', '', 'g') AS br FROM text_lines),
+     s AS (SELECT line_id, i, CASE WHEN substr(br, i, 1) = '(' THEN 1 ELSE -1 END AS d
+           FROM b, range(1, length(br) + 1) r(i)),
+     p AS (SELECT line_id, d, SUM(d) OVER (PARTITION BY line_id ORDER BY i
+                                           ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS depth FROM s),
+     m AS (SELECT line_id, MIN(depth) AS low, SUM(d) AS final FROM p GROUP BY line_id)
+SELECT b.line_id, b.corpus, b.file_name,
+       COALESCE(m.low >= 0 AND m.final = 0, TRUE) AS balanced,
+       COALESCE(m.low >= 0 AND m.final = 0, TRUE) AND strpos(b.br, ')(') = 0 AS single_nest,
+       CAST(length(b.br) AS INTEGER) AS n_brackets
+FROM b LEFT JOIN m USING (line_id)
+"""
+
+BALANCED_PARENTHESES_SQL = f"""
+SELECT line_id, balanced, single_nest, n_brackets FROM ({BRACKET_PROFILE_SQL})
+"""
+
+
 def unbalanced_lines_by_file(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per text file: lines, unbalanced lines and balanced lines with several nests."""
     return text.unbalanced_lines_by_file(
         _lines(spark, tables_dir, None, ("corpus", "file_name", "line")))
 
 
+UNBALANCED_LINES_BY_FILE_SQL = f"""
+SELECT corpus, file_name, COUNT(*) AS n_lines,
+       COUNT(*) FILTER (WHERE NOT balanced) AS n_unbalanced,
+       COUNT(*) FILTER (WHERE balanced AND NOT single_nest) AS n_multi_nest
+FROM ({BRACKET_PROFILE_SQL}) GROUP BY corpus, file_name
+"""
+
+
 def approx_vocabulary_size(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Estimated number of distinct words over both corpora (HyperLogLog++)."""
     return sketches.approx_distinct_words(_lines(spark, tables_dir))

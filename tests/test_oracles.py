@@ -45,6 +45,8 @@ CASES = [
     (corpus.corpus_word_frequencies, corpus.CORPUS_WORD_FREQUENCIES_SQL),
     (corpus.lyrics_word_counts, corpus.LYRICS_WORD_COUNTS_SQL),
     (corpus.corpus_statistics, corpus.CORPUS_STATISTICS_SQL),
+    (corpus.balanced_parentheses, corpus.BALANCED_PARENTHESES_SQL),
+    (corpus.unbalanced_lines_by_file, corpus.UNBALANCED_LINES_BY_FILE_SQL),
     (integers.integer_sum_of_squares, integers.INTEGER_SUM_OF_SQUARES_SQL),
     (weather.weather_column_ranges, weather.WEATHER_COLUMN_RANGES_SQL),
     (weather.weather_complete_rows, weather.WEATHER_COMPLETE_ROWS_SQL),
