@@ -2,6 +2,7 @@
 
     python -m ledgerline run <analysis> <tables_dir> [rows]
     python -m ledgerline best-days <export files or glob> [n]
+    python -m ledgerline watch-feed <feed folder> <work folder> [n]
     python -m ledgerline list
 """
 
@@ -11,6 +12,7 @@ import sys
 
 from ledgerline.plans import corpus, integers, points, reports, retail, weather
 from ledgerline.session import build_session
+from ledgerline.streaming import feed
 
 MODULES = (retail, reports, corpus, integers, weather, points)
 _NOT_ANALYSES = {"best_selling_days_from_export", "order_line_problems", "point_problems"}
@@ -29,7 +31,7 @@ def analyses() -> dict:
 
 
 def main(argv: list[str]) -> int:
-    if not argv or argv[0] not in {"run", "best-days", "list"}:
+    if not argv or argv[0] not in {"run", "best-days", "watch-feed", "list"}:
         print(__doc__)
         return 2
     if argv[0] == "list":
@@ -38,7 +40,14 @@ def main(argv: list[str]) -> int:
         return 0
     spark = build_session()
     spark.sparkContext.setLogLevel("WARN")
-    if argv[0] == "best-days":
+    if argv[0] == "watch-feed":
+        n = int(argv[3]) if len(argv) > 3 else 10
+        work = argv[2].rstrip("/")
+        query = feed.start_day_totals(spark, argv[1], f"{work}/checkpoint", f"{work}/boards",
+                                      transform=lambda b: feed.leaderboard(b, n),
+                                      available_now=False, processing_time="5 seconds", echo=True)
+        query.awaitTermination()
+    elif argv[0] == "best-days":
         retail.best_selling_days_from_export(spark, argv[1], int(argv[2]) if len(argv) > 2 else 10)
     else:
         rows = int(argv[3]) if len(argv) > 3 else 20

@@ -109,3 +109,15 @@ def test_upsert_counts_each_batch_once(spark, workdir):
     again = upsert.upsert_until_done(spark, incoming, f"{workdir}/ckpt", f"{workdir}/totals")
     expected = {r["year"]: (r["total"], r["n_records"]) for r in sales.yearly_totals(df).collect()}
     assert {r["year"]: (r["total"], r["n_records"]) for r in again.collect()} == expected
+
+
+def test_board_is_printed_when_asked(spark, workdir, capsys):
+    watched = os.path.join(workdir, "in")
+    os.makedirs(watched)
+    name, rows = next(iter(FILES.items()))
+    deliver(watched, name, rows, time.time() - 10)
+    query = feed.start_day_totals(spark, watched, f"{workdir}/ckpt", f"{workdir}/out",
+                                  transform=lambda b: feed.leaderboard(b, 10), echo=True)
+    assert query.awaitTermination(300)
+    out = capsys.readouterr().out
+    assert "batch 0" in out and "2020-01-02" in out
