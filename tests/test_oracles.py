@@ -47,6 +47,8 @@ CASES = [
     (corpus.corpus_statistics, corpus.CORPUS_STATISTICS_SQL),
     (corpus.balanced_parentheses, corpus.BALANCED_PARENTHESES_SQL),
     (corpus.unbalanced_lines_by_file, corpus.UNBALANCED_LINES_BY_FILE_SQL),
+    (integers.prime_factors, integers.PRIME_FACTORS_SQL),
+    (integers.distinct_prime_factors, integers.DISTINCT_PRIME_FACTORS_SQL),
     (integers.integer_sum_of_squares, integers.INTEGER_SUM_OF_SQUARES_SQL),
     (weather.weather_column_ranges, weather.WEATHER_COLUMN_RANGES_SQL),
     (weather.weather_complete_rows, weather.WEATHER_COMPLETE_ROWS_SQL),
