@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import os
 import random
 
 import numpy as np
 import pytest
 
+from conftest import data_root
 from ledgerline.operators import clustering, features
 from ledgerline.plans import points
 
@@ -94,8 +96,10 @@ def _scaled_array(rows, cols):
     return np.array([[r[f"{c}_scaled"] for c in cols] for r in rows])
 
 
+@pytest.mark.parametrize("folder", ["sf0.01", "sf0.1", "odd"])
 @pytest.mark.parametrize("dims", [2, 3])
-def test_kmeans_centres_are_a_local_optimum(spark, tables_dir, dims):
+def test_kmeans_centres_are_a_local_optimum(spark, folder, dims):
+    tables_dir = os.path.join(data_root(), folder)
     cols = ["a", "b"] if dims == 2 else ["a", "b", "c"]
     scaled_rows = (points.points_minmax_scaled if dims == 2 else points.points_3d_minmax_scaled)(
         spark, tables_dir).collect()
@@ -158,3 +162,19 @@ def test_large_dictionary_is_numbered_distributed(spark, monkeypatch):
     assert got == {"d": 0.0, "c": 1.0, "a": 2.0, "b": 3.0}
     indexed = {r["point_id"]: r["label_index"] for r in features.index_labels(df, "LABEL").collect()}
     assert indexed == {i: got[v] for i, v in enumerate(labels) if v is not None}
+
+
+def test_label_clusters_are_a_local_optimum(spark, tables_dir):
+    rows = points.labelled_features(spark, tables_dir).collect()
+    cols = ["a", "b", "label_index"]
+    lows = {c: min(r[c] for r in rows) for c in cols}
+    highs = {c: max(r[c] for r in rows) for c in cols}
+    x = np.array([[r["a_scaled"], r["b_scaled"], r["label_scaled"]] for r in rows])
+    totals = points.cluster_label_totals(spark, tables_dir).orderBy("cluster").collect()
+    centres = np.array([[(r[c if c != "label_index" else "label_coord"] - lows[c]) / (highs[c] - lows[c])
+                         for c in cols] for r in totals])
+    nearest = check_local_optimum(x, centres)
+    labels = np.array([r["label_index"] for r in rows])
+    for j, r in enumerate(totals):
+        assert r["n_points"] == int((nearest == j).sum())
+        assert r["label_total"] == pytest.approx(labels[nearest == j].sum())
