@@ -104,3 +104,29 @@ def test_results_do_not_depend_on_partitioning(spark, tables_dir):
         freq = sorted(map(tuple, text.word_line_frequencies(words.repartition(parts)).collect()))
         results.append((days, freq))
     assert results[0] == results[1] == results[2]
+
+
+def brute_best_days(rows, n):
+    totals = {}
+    for d, q, p in rows:
+        day = d[:10] if d else None
+        value = q * p if q is not None and p is not None else None
+        have, total = totals.get(day, (False, 0.0))
+        totals[day] = (have or value is not None, total + (value or 0.0))
+    ranked = sorted(((day, total if have else None) for day, (have, total) in totals.items()),
+                    key=lambda t: (t[1] is None, -(t[1] or 0.0), t[0] is None, t[0] or ""))
+    return [(i + 1, day, total) for i, (day, total) in enumerate(ranked[:n])]
+
+
+def test_best_days_against_brute_force(spark):
+    import random
+
+    rnd = random.Random(3)
+    days = [None, "2020-01-01", "2020-01-02", "2020-01-03", "2021-06-30"]
+    rows = [(rnd.choice(days), rnd.choice([None, -2, 0, 1, 3]), rnd.choice([None, 0.0, 2.5, 4.0]))
+            for _ in range(200)]
+    df = order_lines(spark, rows)
+    for n in (1, 3, 10):
+        got = [(r["rank"], str(r["order_date"]) if r["order_date"] else None, r["total_sales"])
+               for r in sales.best_selling_days(df, n).collect()]
+        assert got == brute_best_days(rows, n)

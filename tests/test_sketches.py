@@ -2,11 +2,18 @@
 
 from __future__ import annotations
 
+import os
+
+import pytest
+
+from conftest import data_root
 from ledgerline.operators import sketches, text
 from ledgerline.plans import corpus
 
 
-def test_frequent_words_bounds(spark, tables_dir):
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_frequent_words_bounds(spark, folder):
+    tables_dir = os.path.join(data_root(), folder)
     lines = spark.read.parquet(f"{tables_dir}/text_lines.parquet").select("line")
     exact = {r["word"]: r["n"] for r in text.word_frequencies(lines).collect()}
     n_tokens = sum(exact.values())
