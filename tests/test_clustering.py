@@ -178,3 +178,19 @@ def test_label_clusters_are_a_local_optimum(spark, tables_dir):
     for j, r in enumerate(totals):
         assert r["n_points"] == int((nearest == j).sum())
         assert r["label_total"] == pytest.approx(labels[nearest == j].sum())
+
+
+def test_few_points_and_empty_ranges(spark):
+    df = spark.createDataFrame([(0.0, 0.0), (1.0, 1.0), (1.0, 1.0), (0.0, 1.0)], "a double, b double")
+    centres = clustering.kmeans_centres(df, ["a", "b"], 5).collect()
+    assert 1 <= len(centres) <= 3
+    assert sum(r["n_points"] for r in centres) == 4
+    with pytest.raises(ValueError):
+        clustering.kmeans(df, ["a", "b"], 1)
+    one = spark.createDataFrame([(0.5, 0.5), (0.5, 0.5)], "a double, b double")
+    feats, fitted = clustering.kmeans(one, ["a", "b"], 2)
+    assert clustering.silhouette(clustering.assign(fitted, feats)) is None
+
+
+def test_empty_sweep_range(spark, tables_dir):
+    assert points.silhouette_sweep(spark, tables_dir, low=5, high=4).count() == 0
