@@ -12,6 +12,7 @@ from ledgerline.functions.text import (
     ascii_digit_count,
     is_blank,
     non_space_length,
+    token_count,
     tokens,
     words_of_length,
 )
@@ -24,6 +25,7 @@ __all__ = [
     "order_day",
     "prime_factors",
     "revenue",
+    "token_count",
     "tokens",
     "words_of_length",
 ]

@@ -6,6 +6,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+_PROFILE_TYPE = "struct<balanced:boolean,single_nest:boolean,n_brackets:int>"
+
+
 def bracket_profile(text: Column) -> Column:
     """struct<balanced, single_nest, n_brackets> for the ( and ) characters of ``text``.
 
@@ -24,5 +27,11 @@ def bracket_profile(text: Column) -> Column:
                                 F.least(acc["low"], acc["depth"] + d).alias("low")))
     balanced = (folded["depth"] == 0) & (folded["low"] >= 0)
     single = balanced & ~F.contains(brackets, F.lit(")("))
-    return F.struct(balanced.alias("balanced"), single.alias("single_nest"),
-                    F.length(brackets).alias("n_brackets"))
+    profile = F.struct(balanced.alias("balanced"), single.alias("single_nest"),
+                       F.length(brackets).alias("n_brackets"))
+    # Most values hold no bracket at all; they skip the fold. Null stays null.
+    none = F.struct(F.lit(True).alias("balanced"), F.lit(True).alias("single_nest"),
+                    F.lit(0).alias("n_brackets"))
+    return (F.when(text.isNull(), F.lit(None).cast(_PROFILE_TYPE))
+            .when(F.length(brackets) == 0, none)
+            .otherwise(profile))

@@ -29,6 +29,18 @@ def tokens(line: ColumnOrName = "line") -> Column:
             .otherwise(F.split(trimmed, " ", -1)))
 
 
+def token_count(line: ColumnOrName = "line") -> Column:
+    """Number of tokens of the line, counted from its spaces without building the array.
+
+    Equal to ``size(tokens(line))``: one more than the spaces left after
+    dropping trailing ones, one for an empty line and none for a line of spaces.
+    """
+    line = _col(line)
+    trimmed = F.rtrim(line)
+    spaces = F.length(trimmed) - F.length(F.replace(trimmed, F.lit(" "), F.lit("")))
+    return F.when(line == "", 1).when(trimmed == "", 0).otherwise(spaces + 1)
+
+
 def non_space_length(line: ColumnOrName = "line") -> Column:
     """Code points other than U+0020; tabs, punctuation and emoji count."""
     return F.length(F.replace(_col(line), F.lit(" "), F.lit("")))

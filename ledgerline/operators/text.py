@@ -18,6 +18,7 @@ from ledgerline.functions.text import (
     ascii_digit_count,
     is_blank,
     non_space_length,
+    token_count,
     tokens,
     words_of_length,
 )
@@ -40,7 +41,7 @@ def line_count(df: DataFrame) -> DataFrame:
 
 def word_count(df: DataFrame, line: str = "line") -> DataFrame:
     """``n_words``: total number of tokens."""
-    return df.agg(_zero_if_empty(F.sum(F.size(tokens(line)))).alias("n_words"))
+    return df.agg(_zero_if_empty(F.sum(token_count(line))).alias("n_words"))
 
 
 def non_space_chars(df: DataFrame, line: str = "line") -> DataFrame:
@@ -103,7 +104,7 @@ def corpus_statistics(df: DataFrame, by: Sequence[str] = ("corpus",), line: str
     toks = tokens(line)
     return df.groupBy(*by).agg(
         F.count(F.lit(1)).alias("n_lines"),
-        _zero_if_empty(F.sum(F.size(toks))).alias("n_words"),
+        _zero_if_empty(F.sum(token_count(line))).alias("n_words"),
         _zero_if_empty(F.sum(non_space_length(line))).alias("n_chars"),
         _zero_if_empty(F.sum(ascii_digit_count(line))).alias("n_digits"),
         _zero_if_empty(F.sum(F.size(words_of_length(toks, length, exclude)))).alias("n_five"),
