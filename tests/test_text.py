@@ -7,7 +7,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from ledgerline.functions.text import tokens
+from ledgerline.functions.text import token_count, tokens
 from ledgerline.operators import text
 
 
@@ -46,6 +46,14 @@ def test_tokens_match_classic_split(spark, lines):
     assert got == [java_split(s) for s in lines]
 
 
+@settings(max_examples=30, deadline=None)
+@given(st.lists(st.text(alphabet=" ab\t", max_size=12), min_size=1, max_size=8))
+def test_token_count_equals_token_array_size(spark, lines):
+    rows = lines_frame(spark, lines).orderBy("line_id").select(
+        token_count("line").alias("c"), F.size(tokens("line")).alias("s")).collect()
+    assert [r["c"] for r in rows] == [r["s"] for r in rows] == [len(java_split(x)) for x in lines]
+
+
 def test_sentence_frequencies(spark):
     sentence = "punk is a rocker sheena is a punk punk she"
     df = lines_frame(spark, [sentence])
