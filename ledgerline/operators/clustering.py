@@ -167,3 +167,22 @@ def top_label_clusters(scores: DataFrame, cols: Sequence[str], n: int = 2,
     """The ``n`` clusters with the highest score, highest first (ties to the lower number)."""
     order = [F.col(score_name).desc(), F.col("cluster").asc()]
     return top_n(scores, n, order).select("rank", "cluster", *cols, score_name)
+
+
+def silhouette_sweep(df: DataFrame, cols: Sequence[str], low: int, high: int,
+                     seed: int = 1) -> DataFrame:
+    """``k, silhouette`` for every k from ``low`` to ``high`` (both included, k >= 2).
+
+    The scaled feature table is defined once; each fit caches its own vectors
+    while it iterates. A clustering with fewer than two non-empty clusters
+    scores null.
+    """
+    feats, ranges = scaled_features(df, cols)
+    scaled_cols = [f"{c}_scaled" for c in cols]
+    rows = []
+    for k in range(max(low, 2), high + 1):
+        fitted = fit_kmeans(feats, scaled_cols, cols, ranges, k, seed)
+        rows.append((k, silhouette(assign(fitted, feats))))
+    schema = T.StructType([T.StructField("k", T.IntegerType(), False),
+                           T.StructField("silhouette", T.DoubleType(), True)])
+    return df.sparkSession.createDataFrame(rows, schema)

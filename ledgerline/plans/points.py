@@ -214,19 +214,8 @@ def silhouette_by_label(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def silhouette_sweep(spark: SparkSession, tables_dir: str, low: int = SWEEP_LOW,
                      high: int = SWEEP_HIGH) -> DataFrame:
-    """For each k in [low, high], k-means on the scaled 2-D points and its silhouette.
-
-    The feature table is defined once; each fit caches its own vectors.
-    """
-    feats, ranges = clustering.scaled_features(_points(spark, tables_dir).select(*XY), XY)
-    scaled_cols = ["a_scaled", "b_scaled"]
-    rows = []
-    for k in range(max(low, 2), high + 1):
-        fitted = clustering.fit_kmeans(feats, scaled_cols, XY, ranges, k, SEED)
-        rows.append((k, clustering.silhouette(clustering.assign(fitted, feats))))
-    schema = T.StructType([T.StructField("k", T.IntegerType(), False),
-                           T.StructField("silhouette", T.DoubleType(), True)])
-    return spark.createDataFrame(rows, schema)
+    """For each k in [low, high], k-means on the scaled 2-D points and its silhouette."""
+    return clustering.silhouette_sweep(_points(spark, tables_dir).select(*XY), XY, low, high, SEED)
 
 
 def kmeans_silhouette_3d(spark: SparkSession, tables_dir: str, k: int = K) -> DataFrame:

@@ -37,6 +37,26 @@ def test_centres_in_original_units(small_points):
         assert row["n_points"] == n
 
 
+def test_sweep_peaks_at_the_planted_groups(small_points):
+    rows = clustering.silhouette_sweep(small_points, ["a", "b"], 2, 6).orderBy("k").collect()
+    assert [r["k"] for r in rows] == [2, 3, 4, 5, 6]
+    best = max(rows, key=lambda r: r["silhouette"] or -1)
+    assert best["k"] == 4
+    assert best["silhouette"] == pytest.approx(0.963503, abs=1e-6)
+
+
+def test_label_scores_on_small_points(small_points):
+    scores = clustering.label_cluster_scores(small_points, ["a", "b"], "LABEL", 4).orderBy("cluster").collect()
+    # Ok is the commoner label (index 0), so each cluster's total counts its Fatal points.
+    assert [(r["a"], r["b"], r["n_points"], r["label_total"]) for r in scores] == [
+        (pytest.approx(1.0), pytest.approx(10.0), 4, 0.0), (pytest.approx(1.0), pytest.approx(110.0), 3, 3.0),
+        (pytest.approx(21.0), pytest.approx(10.0), 4, 0.0), (pytest.approx(21.0), pytest.approx(110.0), 2, 2.0)]
+    top = clustering.top_label_clusters(
+        clustering.label_cluster_scores(small_points, ["a", "b"], "LABEL", 4), ["a", "b"], 2).collect()
+    assert [(r["rank"], round(r["a"]), round(r["b"]), r["label_total"]) for r in top] == [
+        (1, 1, 110, 3.0), (2, 21, 110, 2.0)]
+
+
 def test_constant_feature_scales_to_half(spark):
     df = spark.createDataFrame([(1.0, 5.0), (2.0, 5.0), (None, 5.0), (float("nan"), 1.0)], "a double, b double")
     scaled, ranges = features.minmax_scale(features.usable_rows(df, ["a", "b"]), ["a", "b"])
