@@ -97,18 +97,24 @@ def cluster_sizes(assigned: DataFrame) -> dict[int, int]:
             assigned.groupBy("cluster").agg(F.count(F.lit(1)).alias("n")).collect()}
 
 
-def silhouette(assigned: DataFrame, cluster: str = "cluster", vector: str = VECTOR) -> float | None:
+def silhouette(assigned: DataFrame, cluster: str = "cluster", vector: str = VECTOR,
+               n_clusters: int | None = None) -> float | None:
     """Mean silhouette by squared Euclidean distance; None with fewer than two clusters.
 
     MLlib computes it in closed form from per-cluster counts, sums and sums
-    of squared norms, so no pairs of points are ever formed.
+    of squared norms, so no pairs of points are ever formed. ``n_clusters``,
+    when known (the number of fitted centres), saves probing the data.
     """
-    n_clusters = assigned.select(cluster).distinct().limit(2).count()
-    if n_clusters < 2:
+    if n_clusters is not None and n_clusters < 2:
         return None
     evaluator = ClusteringEvaluator(featuresCol=vector, predictionCol=cluster,
                                     metricName="silhouette", distanceMeasure="squaredEuclidean")
-    return float(evaluator.evaluate(assigned.withColumn(cluster, F.col(cluster).cast("double"))))
+    try:
+        return float(evaluator.evaluate(assigned.withColumn(cluster, F.col(cluster).cast("double"))))
+    except Exception as exc:
+        if "greater than one" in str(exc):
+            return None
+        raise
 
 
 def scaled_features(df: DataFrame, cols: Sequence[str], label: str | None = None):
@@ -182,7 +188,7 @@ def silhouette_sweep(df: DataFrame, cols: Sequence[str], low: int, high: int,
     rows = []
     for k in range(max(low, 2), high + 1):
         fitted = fit_kmeans(feats, scaled_cols, cols, ranges, k, seed)
-        rows.append((k, silhouette(assign(fitted, feats))))
+        rows.append((k, silhouette(assign(fitted, feats), n_clusters=len(fitted.centres))))
     schema = T.StructType([T.StructField("k", T.IntegerType(), False),
                            T.StructField("silhouette", T.DoubleType(), True)])
     return df.sparkSession.createDataFrame(rows, schema)

@@ -221,7 +221,7 @@ def silhouette_sweep(spark: SparkSession, tables_dir: str, low: int = SWEEP_LOW,
 def kmeans_silhouette_3d(spark: SparkSession, tables_dir: str, k: int = K) -> DataFrame:
     """Silhouette of the k-means clustering of the scaled 3-D points."""
     feats, fitted = _cluster(spark, tables_dir, XYZ, k)
-    score = clustering.silhouette(clustering.assign(fitted, feats))
+    score = clustering.silhouette(clustering.assign(fitted, feats), n_clusters=len(fitted.centres))
     schema = T.StructType([T.StructField("k", T.IntegerType(), False),
                            T.StructField("silhouette", T.DoubleType(), True)])
     return spark.createDataFrame([(k, score)], schema)
