@@ -40,9 +40,11 @@ def points_feature_ranges(spark: SparkSession, tables_dir: str) -> DataFrame:
     return relational.column_ranges(_points(spark, tables_dir).select(*XY), XY)
 
 
+# In the SQL statements NaN is tested on the value's text form: some engines
+# fold isnan() to false from Parquet column statistics, which leave NaN out.
 POINTS_FEATURE_RANGES_SQL = """
-SELECT min(a) FILTER (WHERE NOT isnan(a)) AS min_a, max(a) FILTER (WHERE NOT isnan(a)) AS max_a,
-       min(b) FILTER (WHERE NOT isnan(b)) AS min_b, max(b) FILTER (WHERE NOT isnan(b)) AS max_b
+SELECT min(a) FILTER (WHERE CAST(a AS VARCHAR) NOT IN ('nan', '-nan')) AS min_a, max(a) FILTER (WHERE CAST(a AS VARCHAR) NOT IN ('nan', '-nan')) AS max_a,
+       min(b) FILTER (WHERE CAST(b AS VARCHAR) NOT IN ('nan', '-nan')) AS min_b, max(b) FILTER (WHERE CAST(b AS VARCHAR) NOT IN ('nan', '-nan')) AS max_b
 FROM points_2d
 """
 
@@ -55,7 +57,7 @@ def points_minmax_scaled(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 POINTS_MINMAX_SCALED_SQL = """
 WITH u AS (SELECT point_id, a, b FROM points_2d
-           WHERE a IS NOT NULL AND NOT isnan(a) AND b IS NOT NULL AND NOT isnan(b)),
+           WHERE a IS NOT NULL AND CAST(a AS VARCHAR) NOT IN ('nan', '-nan') AND b IS NOT NULL AND CAST(b AS VARCHAR) NOT IN ('nan', '-nan')),
      r AS (SELECT min(a) lo_a, max(a) hi_a, min(b) lo_b, max(b) hi_b FROM u)
 SELECT point_id, a, b,
        CASE WHEN hi_a = lo_a THEN 0.5 ELSE (a - lo_a) / (hi_a - lo_a) END AS a_scaled,
@@ -72,8 +74,8 @@ def points_3d_minmax_scaled(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 POINTS_3D_MINMAX_SCALED_SQL = """
 WITH u AS (SELECT point_id, a, b, c FROM points_3d
-           WHERE a IS NOT NULL AND NOT isnan(a) AND b IS NOT NULL AND NOT isnan(b)
-             AND c IS NOT NULL AND NOT isnan(c)),
+           WHERE a IS NOT NULL AND CAST(a AS VARCHAR) NOT IN ('nan', '-nan') AND b IS NOT NULL AND CAST(b AS VARCHAR) NOT IN ('nan', '-nan')
+             AND c IS NOT NULL AND CAST(c AS VARCHAR) NOT IN ('nan', '-nan')),
      r AS (SELECT min(a) lo_a, max(a) hi_a, min(b) lo_b, max(b) hi_b, min(c) lo_c, max(c) hi_c FROM u)
 SELECT point_id, a, b, c,
        CASE WHEN hi_a = lo_a THEN 0.5 ELSE (a - lo_a) / (hi_a - lo_a) END AS a_scaled,
@@ -111,7 +113,7 @@ def labelled_features(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 LABELLED_FEATURES_SQL = """
 WITH u AS (SELECT point_id, a, b, LABEL FROM points_2d
-           WHERE a IS NOT NULL AND NOT isnan(a) AND b IS NOT NULL AND NOT isnan(b) AND LABEL IS NOT NULL),
+           WHERE a IS NOT NULL AND CAST(a AS VARCHAR) NOT IN ('nan', '-nan') AND b IS NOT NULL AND CAST(b AS VARCHAR) NOT IN ('nan', '-nan') AND LABEL IS NOT NULL),
      d AS (SELECT LABEL, CAST(ROW_NUMBER() OVER (ORDER BY COUNT(*) DESC, LABEL) - 1 AS DOUBLE) AS label_index
            FROM u GROUP BY LABEL),
      x AS (SELECT u.point_id, u.a, u.b, d.label_index FROM u JOIN d USING (LABEL)),
@@ -149,7 +151,7 @@ def points_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
 POINTS_QUARANTINE_SQL = """
 SELECT point_id, a, b, LABEL,
        CASE WHEN a IS NULL OR b IS NULL THEN 'missing_feature'
-            WHEN isnan(a) OR isnan(b) THEN 'nan_feature'
+            WHEN CAST(a AS VARCHAR) IN ('nan', '-nan') OR CAST(b AS VARCHAR) IN ('nan', '-nan') THEN 'nan_feature'
             WHEN LABEL IS NULL THEN 'missing_label' END AS problem
 FROM points_2d
 """

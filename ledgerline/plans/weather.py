@@ -18,14 +18,14 @@ def weather_column_ranges(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 WEATHER_COLUMN_RANGES_SQL = """
-SELECT min(temp_min_c) FILTER (WHERE NOT isnan(temp_min_c)) AS min_temp_min_c,
-       max(temp_min_c) FILTER (WHERE NOT isnan(temp_min_c)) AS max_temp_min_c,
-       min(temp_max_c) FILTER (WHERE NOT isnan(temp_max_c)) AS min_temp_max_c,
-       max(temp_max_c) FILTER (WHERE NOT isnan(temp_max_c)) AS max_temp_max_c,
-       min(precip_mm) FILTER (WHERE NOT isnan(precip_mm)) AS min_precip_mm,
-       max(precip_mm) FILTER (WHERE NOT isnan(precip_mm)) AS max_precip_mm,
-       min(avg_wind_ms) FILTER (WHERE NOT isnan(avg_wind_ms)) AS min_avg_wind_ms,
-       max(avg_wind_ms) FILTER (WHERE NOT isnan(avg_wind_ms)) AS max_avg_wind_ms
+SELECT min(temp_min_c) FILTER (WHERE CAST(temp_min_c AS VARCHAR) NOT IN ('nan', '-nan')) AS min_temp_min_c,
+       max(temp_min_c) FILTER (WHERE CAST(temp_min_c AS VARCHAR) NOT IN ('nan', '-nan')) AS max_temp_min_c,
+       min(temp_max_c) FILTER (WHERE CAST(temp_max_c AS VARCHAR) NOT IN ('nan', '-nan')) AS min_temp_max_c,
+       max(temp_max_c) FILTER (WHERE CAST(temp_max_c AS VARCHAR) NOT IN ('nan', '-nan')) AS max_temp_max_c,
+       min(precip_mm) FILTER (WHERE CAST(precip_mm AS VARCHAR) NOT IN ('nan', '-nan')) AS min_precip_mm,
+       max(precip_mm) FILTER (WHERE CAST(precip_mm AS VARCHAR) NOT IN ('nan', '-nan')) AS max_precip_mm,
+       min(avg_wind_ms) FILTER (WHERE CAST(avg_wind_ms AS VARCHAR) NOT IN ('nan', '-nan')) AS min_avg_wind_ms,
+       max(avg_wind_ms) FILTER (WHERE CAST(avg_wind_ms AS VARCHAR) NOT IN ('nan', '-nan')) AS max_avg_wind_ms
 FROM weather_obs
 """
 
@@ -38,7 +38,7 @@ def weather_complete_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 WEATHER_COMPLETE_ROWS_SQL = """
 SELECT * FROM weather_obs
-WHERE temp_min_c IS NOT NULL AND NOT isnan(temp_min_c)
-  AND temp_max_c IS NOT NULL AND NOT isnan(temp_max_c)
-  AND precip_mm IS NOT NULL AND NOT isnan(precip_mm)
+WHERE temp_min_c IS NOT NULL AND CAST(temp_min_c AS VARCHAR) NOT IN ('nan', '-nan')
+  AND temp_max_c IS NOT NULL AND CAST(temp_max_c AS VARCHAR) NOT IN ('nan', '-nan')
+  AND precip_mm IS NOT NULL AND CAST(precip_mm AS VARCHAR) NOT IN ('nan', '-nan')
 """

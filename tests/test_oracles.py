@@ -60,7 +60,7 @@ CASES = [
     (points.points_quarantine, points.POINTS_QUARANTINE_SQL),
 ]
 
-FOLDERS = ["sf0.01", "odd"]
+FOLDERS = ["sf0.001", "sf0.01", "odd"]
 
 
 @pytest.fixture(scope="module")
