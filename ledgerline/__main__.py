@@ -1,6 +1,7 @@
 """Command line: run an analysis and print its result.
 
     python -m ledgerline run <analysis> <tables_dir> [rows]
+    python -m ledgerline explain <analysis> <tables_dir>
     python -m ledgerline best-days <export files or glob> [n]
     python -m ledgerline watch-feed <feed folder> <work folder> [n]
     python -m ledgerline list
@@ -31,7 +32,7 @@ def analyses() -> dict:
 
 
 def main(argv: list[str]) -> int:
-    if not argv or argv[0] not in {"run", "best-days", "watch-feed", "list"}:
+    if not argv or argv[0] not in {"run", "explain", "best-days", "watch-feed", "list"}:
         print(__doc__)
         return 2
     if argv[0] == "list":
@@ -49,6 +50,8 @@ def main(argv: list[str]) -> int:
         query.awaitTermination()
     elif argv[0] == "best-days":
         retail.best_selling_days_from_export(spark, argv[1], int(argv[2]) if len(argv) > 2 else 10)
+    elif argv[0] == "explain":
+        analyses()[argv[1]](spark, argv[2]).explain("formatted")
     else:
         rows = int(argv[3]) if len(argv) > 3 else 20
         analyses()[argv[1]](spark, argv[2]).show(rows, truncate=False)
