@@ -6,7 +6,6 @@ import math
 import os
 import tempfile
 
-import duckdb
 import pytest
 
 from ledgerline.session import build_session
@@ -38,15 +37,6 @@ def tables_dir() -> str:
     return sf_dir("0.01")
 
 
-@pytest.fixture(scope="session")
-def duck(tables_dir):
-    con = duckdb.connect()
-    for t in TABLES:
-        con.sql(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{tables_dir}/{t}.parquet')")
-    yield con
-    con.close()
-
-
 def normalise(value):
     if isinstance(value, float):
         if math.isnan(value):
