@@ -121,3 +121,11 @@ def test_board_is_printed_when_asked(spark, workdir, capsys):
     assert query.awaitTermination(300)
     out = capsys.readouterr().out
     assert "batch 0" in out and "2020-01-02" in out
+
+
+def test_empty_folder_gives_empty_board(spark, workdir):
+    watched = os.path.join(workdir, "in")
+    os.makedirs(watched)
+    board = feed.day_totals_until_done(spark, watched, f"{workdir}/ckpt", f"{workdir}/out",
+                                       lambda b: feed.leaderboard(b, 10))
+    assert board.columns == ["rank", "order_date", "total_sales"] and board.count() == 0
