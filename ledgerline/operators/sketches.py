@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark import cloudpickle
 
-from ledgerline.functions.text import tokens
+from ledgerline.functions.text import token_count, tokens
 
 
 def approx_distinct_words(df: DataFrame, line: str = "line", rsd: float = 0.01) -> DataFrame:
@@ -69,7 +69,7 @@ def frequent_words(df: DataFrame, threshold: float = 0.001, line: str = "line",
         raise ValueError("error must lie strictly between 0 and threshold")
     k = max(1, math.ceil(1 / error) - 1)
     # N is a JVM-side sum of token counts per line; nothing is exploded for it.
-    n_tokens = df.agg(F.coalesce(F.sum(F.size(tokens(line))), F.lit(0))).first()[0]
+    n_tokens = df.agg(F.coalesce(F.sum(token_count(line)), F.lit(0))).first()[0]
     cutoff = (threshold - error) * n_tokens
     words = df.select(F.explode(tokens(line)).alias("word"))
     summaries = words.mapInPandas(_misra_gries(k), _SUMMARY_SCHEMA)
