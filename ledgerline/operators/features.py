@@ -17,9 +17,12 @@ from pyspark.sql import types as T
 
 from ledgerline.operators.relational import not_missing
 
-# Dictionaries up to this many rows are numbered on the driver and broadcast
-# to every task; larger ones are numbered and joined in a distributed way.
+# Dictionaries up to this many rows and bytes (label text plus a fixed
+# per-row allowance) are numbered on the driver and broadcast to every task;
+# larger ones are numbered and joined in a distributed way.
 BROADCAST_ROW_LIMIT = 100_000
+BROADCAST_BYTE_LIMIT = 8 * 1024 * 1024
+_ROW_OVERHEAD_BYTES = 32
 
 
 def usable_rows(df: DataFrame, features: Sequence[str], label: str | None = None) -> DataFrame:
@@ -85,16 +88,18 @@ def label_dictionary(df: DataFrame, label: str) -> DataFrame:
     Equal counts are ordered by the label itself (binary, i.e. code-point,
     order). The counts are a partial-plus-final aggregation; their sorted head
     is fetched with a row limit (a bounded top-k). When every label fits under
-    BROADCAST_ROW_LIMIT the dictionary is numbered on the driver and returned
-    as a small local table; otherwise the distributed sort is numbered with
-    per-partition offsets (``zipWithIndex``), so no task holds all labels.
+    BROADCAST_ROW_LIMIT rows and BROADCAST_BYTE_LIMIT bytes the dictionary is
+    numbered on the driver and returned as a small local table; otherwise the
+    distributed sort is numbered with per-partition offsets (``zipWithIndex``),
+    so no task holds all labels.
     """
     spark = df.sparkSession
     counts = df.where(F.col(label).isNotNull()).groupBy(F.col(label).alias("label")).agg(
         F.count(F.lit(1)).alias("n"))
     ordered = counts.orderBy(F.col("n").desc(), F.col("label").asc())
     head = ordered.limit(BROADCAST_ROW_LIMIT + 1).collect()
-    if len(head) <= BROADCAST_ROW_LIMIT:
+    size = sum(len(r["label"].encode("utf-8")) + _ROW_OVERHEAD_BYTES for r in head)
+    if len(head) <= BROADCAST_ROW_LIMIT and size <= BROADCAST_BYTE_LIMIT:
         rows = [(r["label"], float(i), r["n"]) for i, r in enumerate(head)]
         return spark.createDataFrame(rows, _DICTIONARY_SCHEMA)
     numbered = ordered.rdd.zipWithIndex().map(lambda pair: (pair[0][0], float(pair[1]), pair[0][1]))

@@ -214,3 +214,11 @@ def test_few_points_and_empty_ranges(spark):
 
 def test_empty_sweep_range(spark, tables_dir):
     assert points.silhouette_sweep(spark, tables_dir, low=5, high=4).count() == 0
+
+
+def test_wide_labels_are_not_broadcast(spark, monkeypatch):
+    monkeypatch.setattr(features, "BROADCAST_BYTE_LIMIT", 100)
+    df = spark.createDataFrame([(i, "x" * 60 + str(i % 3)) for i in range(9)], "point_id long, LABEL string")
+    dictionary = features.label_dictionary(df, "LABEL")
+    assert not dictionary.isLocal()
+    assert sorted(r["label_index"] for r in dictionary.collect()) == [0.0, 1.0, 2.0]
