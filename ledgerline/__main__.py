@@ -46,7 +46,8 @@ def main(argv: list[str]) -> int:
         work = argv[2].rstrip("/")
         query = feed.start_day_totals(spark, argv[1], f"{work}/checkpoint", f"{work}/boards",
                                       transform=lambda b: feed.leaderboard(b, n),
-                                      available_now=False, processing_time="5 seconds", echo=True)
+                                      available_now=False, processing_time="5 seconds", echo=True,
+                                      keep=2)
         query.awaitTermination()
     elif argv[0] == "best-days":
         retail.best_selling_days_from_export(spark, argv[1], int(argv[2]) if len(argv) > 2 else 10)

@@ -65,15 +65,38 @@ def merge_batch(spark: SparkSession, batch: DataFrame, batch_id: int, table: str
     merged.coalesce(1).write.mode("overwrite").parquet(_version_path(table, batch_id))
 
 
+def merger(spark: SparkSession, table: str, keep: int | None = None):
+    """foreachBatch function merging each batch into ``table``.
+
+    With ``keep`` only the newest ``keep`` versions written by this merger
+    survive (at least two, because a replayed batch re-reads the version
+    before it); versions from earlier runs are never touched.
+    """
+    written: list[int] = []
+
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        merge_batch(spark, batch, batch_id, table)
+        if batch_id not in written:
+            written.append(batch_id)
+        while keep is not None and len(written) > max(keep, 2):
+            old = written.pop(0)
+            jvm = spark.sparkContext._jvm
+            path = jvm.org.apache.hadoop.fs.Path(_version_path(table, old))
+            path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+
+    return merge
+
+
 def upsert_until_done(spark: SparkSession, source: str, checkpoint: str, table: str,
-                      max_files_per_trigger: int = 1, timeout_s: float = 600) -> DataFrame:
+                      max_files_per_trigger: int = 1, timeout_s: float = 600,
+                      keep: int | None = None) -> DataFrame:
     """Merge every report file now in ``source`` (Parquet) into ``table``; return its newest version."""
     stream = (spark.readStream.schema(REPORT_SCHEMA)
               .option("maxFilesPerTrigger", str(max_files_per_trigger))
               .parquet(source))
     query = (stream.writeStream
              .option("checkpointLocation", checkpoint)
-             .foreachBatch(lambda batch, batch_id: merge_batch(spark, batch, batch_id, table))
+             .foreachBatch(merger(spark, table, keep))
              .trigger(availableNow=True)
              .start())
     finished = query.awaitTermination(timeout_s)

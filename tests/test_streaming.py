@@ -95,7 +95,7 @@ def test_ingest_appends_every_row_once(spark, workdir):
 
 
 def test_upsert_counts_each_batch_once(spark, workdir):
-    rows = [(i, "web", 2000 + i % 3, 10 * i) for i in range(30)]
+    rows = [(i, "web", 2000 + i % 3, 10 * i) for i in range(30)]  # made-up reports
     df = spark.createDataFrame(rows, "report_id long, source string, year int, euros int")
     incoming = os.path.join(workdir, "incoming")
     df.repartition(3).write.parquet(os.path.join(workdir, "spool"))
@@ -105,7 +105,9 @@ def test_upsert_counts_each_batch_once(spark, workdir):
     for i, part in enumerate(parts):
         os.rename(os.path.join(spool, part), os.path.join(incoming, part))
         os.utime(os.path.join(incoming, part), (time.time() - 100 + i,) * 2)
-        upsert.upsert_until_done(spark, incoming, f"{workdir}/ckpt", f"{workdir}/totals")
+    upsert.upsert_until_done(spark, incoming, f"{workdir}/ckpt", f"{workdir}/totals", keep=2)
+    versions = sorted(v for v in os.listdir(f"{workdir}/totals") if v.startswith("version="))
+    assert len(versions) == 2
     again = upsert.upsert_until_done(spark, incoming, f"{workdir}/ckpt", f"{workdir}/totals")
     expected = {r["year"]: (r["total"], r["n_records"]) for r in sales.yearly_totals(df).collect()}
     assert {r["year"]: (r["total"], r["n_records"]) for r in again.collect()} == expected
@@ -129,3 +131,20 @@ def test_empty_folder_gives_empty_board(spark, workdir):
     board = feed.day_totals_until_done(spark, watched, f"{workdir}/ckpt", f"{workdir}/out",
                                        lambda b: feed.leaderboard(b, 10))
     assert board.columns == ["rank", "order_date", "total_sales"] and board.count() == 0
+
+
+def test_keep_prunes_only_own_snapshots(spark, workdir):
+    watched = os.path.join(workdir, "in")
+    os.makedirs(watched)
+    items = list(FILES.items())
+    deliver(watched, *items[0], time.time() - 100)
+    feed.day_totals_until_done(spark, watched, f"{workdir}/ckpt", f"{workdir}/out")
+    first = sorted(os.listdir(f"{workdir}/out"))
+    for i, (name, rows) in enumerate(items[1:]):
+        deliver(watched, name, rows, time.time() - 50 + i)
+    query = feed.start_day_totals(spark, watched, f"{workdir}/ckpt", f"{workdir}/out",
+                                  max_files_per_trigger=1, keep=1)
+    assert query.awaitTermination(300)
+    left = sorted(os.listdir(f"{workdir}/out"))
+    # The earlier run's snapshot stays; of this run's three batches only the newest is kept.
+    assert [n for n in left if n.startswith("batch_id=")] == first + ["batch_id=0000000003"]
