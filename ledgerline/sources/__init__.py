@@ -2,6 +2,7 @@
 
 from ledgerline.sources.csv import (
     csv_inferred,
+    csv_schema_report,
     csv_with_schema,
     schema_report,
     spark_type_name,
@@ -11,6 +12,7 @@ from ledgerline.sources.text import text_lines
 
 __all__ = [
     "csv_inferred",
+    "csv_schema_report",
     "csv_with_schema",
     "read_table",
     "schema_report",
