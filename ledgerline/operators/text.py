@@ -81,18 +81,17 @@ def word_frequencies(df: DataFrame, line: str = "line") -> DataFrame:
 def word_line_frequencies(df: DataFrame, line: str = "line") -> DataFrame:
     """``word, n, n_lines``: occurrences and number of lines containing each token.
 
-    Every token is emitted once with (n=1, l=0) and every distinct token of a
-    line once more with (n=0, l=1), so one shuffle on ``word`` after a map-side
-    partial sum gives both counts. This reads the line column twice instead of
-    shuffling one row per (word, line) pair, and needs no distinct aggregate.
+    Each line emits its tokens followed by its distinct tokens
+    (``array_distinct``) in one explode; an element's position tells which part
+    it came from, so one scan and one shuffle on ``word`` after a map-side
+    partial sum give both counts. No distinct aggregate, no lambda, and never
+    one shuffled row per (word, line).
     """
-    toks = df.select(tokens(line).alias("toks"))
-    occurrences = toks.select(F.explode("toks").alias("word"), F.lit(1).alias("n"), F.lit(0).alias("l"))
-    holders = toks.select(F.explode(F.array_distinct("toks")).alias("word"), F.lit(0).alias("n"),
-                          F.lit(1).alias("l"))
-    return (occurrences.unionByName(holders)
-            .groupBy("word")
-            .agg(F.sum("n").cast("bigint").alias("n"), F.sum("l").cast("bigint").alias("n_lines")))
+    toks = df.select(tokens(line).alias("toks")).select("toks", F.size("toks").alias("k"))
+    tagged = toks.select(F.posexplode(F.concat("toks", F.array_distinct("toks"))).alias("pos", "word"), "k")
+    return tagged.groupBy("word").agg(
+        F.sum((F.col("pos") < F.col("k")).cast("bigint")).alias("n"),
+        F.sum((F.col("pos") >= F.col("k")).cast("bigint")).alias("n_lines"))
 
 
 def corpus_statistics(df: DataFrame, by: Sequence[str] = ("corpus",), line: str = "line",
