@@ -15,12 +15,13 @@ import sys
 from collections.abc import Iterator
 
 import pandas as pd
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark import cloudpickle
 
-from ledgerline.functions.text import token_count, tokens
+from ledgerline.functions.text import tokens
 
 
 def approx_distinct_words(df: DataFrame, line: str = "line", rsd: float = 0.01) -> DataFrame:
@@ -33,7 +34,7 @@ def approx_distinct_words(df: DataFrame, line: str = "line", rsd: float = 0.01)
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _SUMMARY_SCHEMA = T.StructType([
-    T.StructField("word", T.StringType(), False),
+    T.StructField("word", T.StringType(), True),
     T.StructField("n", T.LongType(), False),
 ])
 
@@ -41,8 +42,10 @@ _SUMMARY_SCHEMA = T.StructType([
 def _misra_gries(k: int):
     def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         counters = pd.Series(dtype="int64")
+        total = 0
         for batch in batches:
             words = batch["word"]
+            total += len(words)
             counters = counters.add(words.value_counts(), fill_value=0).astype("int64")
             if len(counters) > k:
                 # Subtract the (k+1)-th largest count from every counter and keep
@@ -50,7 +53,9 @@ def _misra_gries(k: int):
                 # total subtracted so far, which never exceeds N_task / (k + 1).
                 cut = counters.nlargest(k + 1).iloc[-1]
                 counters = counters[counters > cut] - cut
-        yield pd.DataFrame({"word": counters.index.astype(object), "n": counters.to_numpy()})
+        out = pd.DataFrame({"word": counters.index.astype(object), "n": counters.to_numpy()})
+        # A row with a null word carries the task's token count, so N needs no second scan.
+        yield pd.concat([out, pd.DataFrame({"word": [None], "n": [total]})], ignore_index=True)
 
     return summarize
 
@@ -68,10 +73,18 @@ def frequent_words(df: DataFrame, threshold: float = 0.001, line: str = "line",
     if not 0 < error < threshold:
         raise ValueError("error must lie strictly between 0 and threshold")
     k = max(1, math.ceil(1 / error) - 1)
-    # N is a JVM-side sum of token counts per line; nothing is exploded for it.
-    n_tokens = df.agg(F.coalesce(F.sum(token_count(line)), F.lit(0))).first()[0]
-    cutoff = (threshold - error) * n_tokens
     words = df.select(F.explode(tokens(line)).alias("word"))
     summaries = words.mapInPandas(_misra_gries(k), _SUMMARY_SCHEMA)
-    merged = summaries.groupBy("word").agg(F.sum("n").alias("n"))
-    return merged.where(F.col("n") > F.lit(cutoff)).select("word", F.col("n").cast("bigint").alias("approx_n"))
+    # The merged summaries hold at most k rows per task; keep them for the two reads below.
+    merged = summaries.groupBy("word").agg(F.sum("n").alias("n")).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        total = merged.where(F.col("word").isNull()).first()
+        n_tokens = int(total["n"]) if total is not None else 0
+        cutoff = (threshold - error) * n_tokens
+        # Every reported word counts more than (threshold - error) N, so fewer
+        # than 1 / (threshold - error) rows come back.
+        rows = (merged.where(F.col("word").isNotNull() & (F.col("n") > F.lit(cutoff)))
+                .select("word", F.col("n").cast("bigint").alias("approx_n")).collect())
+    finally:
+        merged.unpersist()
+    return df.sparkSession.createDataFrame(rows, "word string, approx_n bigint")
