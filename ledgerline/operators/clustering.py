@@ -10,6 +10,7 @@ so the numbering does not depend on initialisation order.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.ml.clustering import KMeans, KMeansModel
@@ -176,19 +177,25 @@ def top_label_clusters(scores: DataFrame, cols: Sequence[str], n: int = 2,
 
 
 def silhouette_sweep(df: DataFrame, cols: Sequence[str], low: int, high: int,
-                     seed: int = 1) -> DataFrame:
+                     seed: int = 1, parallelism: int = 4) -> DataFrame:
     """``k, silhouette`` for every k from ``low`` to ``high`` (both included, k >= 2).
 
     The scaled feature table is defined once; each fit caches its own vectors
-    while it iterates. A clustering with fewer than two non-empty clusters
-    scores null.
+    while it iterates. Up to ``parallelism`` values of k are fitted at once
+    from driver threads (as MLlib's model selection does), so small fits share
+    the cluster instead of queueing. A clustering with fewer than two
+    non-empty clusters scores null.
     """
     feats, ranges = scaled_features(df, cols)
     scaled_cols = [f"{c}_scaled" for c in cols]
-    rows = []
-    for k in range(max(low, 2), high + 1):
+
+    def score(k: int) -> tuple[int, float | None]:
         fitted = fit_kmeans(feats, scaled_cols, cols, ranges, k, seed)
-        rows.append((k, silhouette(assign(fitted, feats), n_clusters=len(fitted.centres))))
+        return k, silhouette(assign(fitted, feats), n_clusters=len(fitted.centres))
+
+    ks = list(range(max(low, 2), high + 1))
+    with ThreadPoolExecutor(max_workers=max(1, min(parallelism, len(ks) or 1))) as pool:
+        rows = list(pool.map(score, ks))
     schema = T.StructType([T.StructField("k", T.IntegerType(), False),
                            T.StructField("silhouette", T.DoubleType(), True)])
     return df.sparkSession.createDataFrame(rows, schema)
