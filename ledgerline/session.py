@@ -22,7 +22,9 @@ def build_session(master: str = "local[*]", app_name: str = "ledgerline",
 
     Adaptive query execution coalesces small shuffle partitions and splits
     skewed ones at run time, so ``spark.sql.shuffle.partitions`` is only an
-    upper bound; on a cluster set it to a few times the total core count.
+    upper bound; on a cluster set it to a few times the total core count and
+    pass e.g. ``**{"spark.sql.files.maxPartitionBytes": "512m"}`` for scans of
+    very large tables.
     """
     builder = (
         SparkSession.builder.master(master)
