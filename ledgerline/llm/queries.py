@@ -2,10 +2,29 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerline.llm.licences import scan_licences
+from ledgerline.llm.mixing import mix_sources
+from ledgerline.llm.near_copies import link_near_copies
+from ledgerline.llm.packing import pack, token_pieces
+from ledgerline.llm.quality import score_quality
 from ledgerline.llm.repeated_text import remove_repeated_passages
+from ledgerline.llm.search import nearest_vectors
+from ledgerline.llm.sharding import shard_documents
+from ledgerline.llm.toxicity import learn_toxicity, score_toxicity
+from ledgerline.llm.url_rules import host_words, judge_urls
+
+TOKENIZER = "word_bpe_49k.json"
+
+#: Sites to leave out, and parts of them to keep after all.
+URL_RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}
+
+#: Words in host names that mark spam and adult sites.
+JUNK_HOST_WORDS = ("adult", "ads", "bets", "casino", "pills", "porn", "spam", "xxx")
 
 
 def _documents(spark: SparkSession, sf_dir: str, *columns: str) -> DataFrame:
@@ -19,3 +38,66 @@ def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
                       (F.col("n_bytes") - F.octet_length("kept")).cast("long").alias("n_removed"),
                       F.size("removed").cast("long").alias("n_spans"),
                       F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def packed_sequences(spark: SparkSession, sf_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Where each piece of each document lies in sequences of 4096 tokens.
+
+    The folder with the tokenizer file defaults to the TOKENIZER_DIR environment variable.
+    """
+    folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
+    pieces = token_pieces(_documents(spark, sf_dir, "doc_id", "text"), os.path.join(folder, TOKENIZER))
+    digest = pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"))
+    return pack(spark, digest)
+
+
+def near_copy_components(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Shingle count and near-copy component of every document."""
+    return link_near_copies(spark, _documents(spark, sf_dir, "doc_id", "text"))
+
+
+def source_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Words that a mix of all sources with weights 1, 2, 3 in turn takes from each document."""
+    mixed = mix_sources(spark, _documents(spark, sf_dir, "doc_id", "text", "source"))
+    return mixed.select("doc_id", "size", "source_size", "target", "taken", "source")
+
+
+def quality_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Text statistics of every document and whether the quality rules keep it."""
+    scored = score_quality(spark, _documents(spark, sf_dir, "doc_id", "text", "lang"))
+    return scored.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
+                         "base_failed", "kept", "entropy")
+
+
+def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Toxicity of every document, learned from four fifths of the labelled ones."""
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+    documents = _documents(spark, sf_dir, "doc_id", "text")
+    labels = spark.read.parquet(f"{sf_dir}/labels.parquet").select("doc_id", "toxic").where(~held_out)
+    scored = score_toxicity(spark, documents, learn_toxicity(spark, documents, labels))
+    return scored.select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), "score",
+                         (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def document_shards(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """All documents in eight shards of nearly equal bytes, with their place in the shard."""
+    sharded, _ = shard_documents(spark, _documents(spark, sf_dir, "doc_id", "text"))
+    return sharded.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard",
+                          F.col("place").alias("slot"), F.lit(None).cast("int").alias("grown_shard"), "virtual_slot")
+
+
+def nearest_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The ten nearest vectors of every hundredth id, among all others."""
+    vectors = spark.read.parquet(f"{sf_dir}/embeddings.parquet").select("vec_id", "embedding")
+    return nearest_vectors(spark, vectors, F.col("vec_id") % 100 == 0)
+
+
+def url_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Host, path and verdict of every page's URL."""
+    pages = spark.read.parquet(f"{sf_dir}/pages.parquet").select("page_id", "url")
+    return judge_urls(spark, pages, URL_RULES, host_words(JUNK_HOST_WORDS)).select("page_id", "host", "path", "rule", "verdict")
+
+
+def licence_notices(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The licence that each document states, if any."""
+    return scan_licences(spark, _documents(spark, sf_dir, "doc_id", "text"))

@@ -1,13 +1,13 @@
 """Remove passages that an earlier document holds already (suffix-array deduplication).
 
 Positions are named by prefix doubling: the name of the bytes at a position grows
-from one byte to 16, 32 and the threshold by pairing the names at two offsets, and
+from one byte to 24 and then to the threshold by pairing the names at two offsets, and
 positions whose name is unique drop out between the steps. Spark sorts the
 (name, document) pairs of the surviving positions.
 
 Sorting every byte position would move many times the input. Equal strings of
-``min_bytes`` bytes have the same smallest 16-byte name at the same place, so it is
-enough to sort the positions of these smallest names, about one in twenty; every
+``min_bytes`` bytes have the same smallest 24-byte name at the same place, so it is
+enough to sort the positions of these smallest names, about one in fifteen; every
 window around a surviving one is then compared, and no match is lost.
 """
 
@@ -25,7 +25,7 @@ from ledgerline.llm.shared_keys import batch_marks, shared_keys
 from ledgerline.llm.textblocks import Block, byte_names, list_array, pair, run_names, text_blocks
 from ledgerline.llm.workspace import Workspace
 
-ANCHOR_BYTES = 16
+ANCHOR_BYTES = 24
 _BLOCK = 1 << 17
 _PLACE = np.uint64((1 << 20) - 1)
 
@@ -67,6 +67,14 @@ def remove_repeated_passages(spark: SparkSession, documents: DataFrame, min_byte
     return unpacked(cut, n_bytes=F.col("n_bytes"), kept=F.col("kept"), removed=F.col("removed"))
 
 
+def without_repeated_passages(spark: SparkSession, documents: DataFrame, id_col: str = "doc_id",
+                              text_col: str = "text", min_bytes: int = 50) -> DataFrame:
+    """``documents`` with repeated passages cut from the text; characters cut in half go as well."""
+    cut = remove_repeated_passages(spark, documents, min_bytes, id_col, text_col)
+    text = F.replace(F.make_valid_utf8(F.col("kept").cast("string")), F.lit("\ufffd"), F.lit(""))
+    return cut.withColumn(text_col, text).select(*documents.columns)
+
+
 class _Anchors:
     """Runs of windows that share their smallest name, for one block of texts."""
 
