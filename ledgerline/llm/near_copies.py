@@ -26,6 +26,12 @@ from ledgerline.llm.workspace import Workspace
 #: Documents without an id get one from here on, by their text.
 _NAMELESS = 1 << 62
 
+#: Beyond the prefix, so many more shingles in a hundred tell a partner from a shared passage.
+_EXTRA = 10
+
+#: Bits of a set's sketch, each the parity of the shingles that fall on it.
+_SKETCH = 2048
+
 
 def link_near_copies(spark: SparkSession, documents: DataFrame, percent: int = 75, words: int = 5,
                      id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -48,9 +54,11 @@ def link_near_copies(spark: SparkSession, documents: DataFrame, percent: int = 7
     made = work.write(texts.select("id", "row", "text").mapInArrow(
         lambda batches: _signatures(batches, percent, words),
         f"id long, row {row}, n int, set_a long, set_b long, keys array<long>, marks array<byte>"), "signatures")
-    links = _links(work, texts, made, percent, words)
-    found = components(work, links, "final")
-    placed = made.select("id", "row", "n").join(found, "id", "left")
+    slim = work.write(made.drop("keys", "marks"), "sizes")
+    candidates = _candidates(work, made, slim, percent)
+    work.drop("signatures")
+    found = components(work, _links(work, texts, slim, candidates, percent, words), "final")
+    placed = slim.select("id", "row", "n").join(found, "id", "left")
     component = F.coalesce("component", "id")
     return unpacked(placed, n_shingles=F.col("n").cast("long"),
                     component_id=F.when(component < _NAMELESS, component))
@@ -70,21 +78,29 @@ def keep_one_of_each(spark: SparkSession, documents: DataFrame, percent: int = 7
     return named.unionByName(nameless).select(*documents.columns)
 
 
-def _links(work: Workspace, texts: DataFrame, made: DataFrame, percent: int, words: int) -> DataFrame:
-    """Links (a, b) that connect all that is similar."""
-    sets = made.where("n > 0").groupBy("n", "set_a", "set_b").agg(F.min("id").alias("id"))
-    equal = (made.where("n > 0").select("n", "set_a", "set_b", F.col("id").alias("a"))
-             .join(sets.withColumnRenamed("id", "b"), ["n", "set_a", "set_b"]).where("a <> b").select("a", "b"))
+def _different_sets(slim: DataFrame) -> DataFrame:
+    """One id for each set."""
+    return slim.where("n > 0").groupBy("n", "set_a", "set_b").agg(F.min("id").alias("id"))
+
 
-    # a document with a partner has only so many shingles of its own
+def _candidates(work: Workspace, made: DataFrame, slim: DataFrame, percent: int) -> DataFrame:
+    """Ids of the sets that may have a partner: it would leave them only so many shingles of their own."""
     keys = made.select("id", F.explode(F.arrays_zip("keys", "marks")).alias("x")).select(
         "id", F.col("x.keys").alias("key"), F.col("x.marks").alias("mark"))
     shared = shared_keys(keys).groupBy("id").count()
-    least = F.lit(1) + F.floor((F.lit(percent) * F.col("n") / 100) / 20)
-    candidates = work.write(sets.join(shared, "id").where(F.col("count") >= least).select("id").distinct(),
-                            "candidates")
+    least = F.lit(1) + F.floor(F.lit(percent) * F.col("n") / 100 * _EXTRA / 100)
+    return work.write(_different_sets(slim).join(shared, "id").where(F.col("count") >= least).select("id").distinct(),
+                      "candidates")
+
+
+def _links(work: Workspace, texts: DataFrame, slim: DataFrame, candidates: DataFrame, percent: int,
+           words: int) -> DataFrame:
+    """Links (a, b) that connect all that is similar."""
+    equal = (slim.where("n > 0").select("n", "set_a", "set_b", F.col("id").alias("a"))
+             .join(_different_sets(slim).withColumnRenamed("id", "b"), ["n", "set_a", "set_b"])
+             .where("a <> b").select("a", "b"))
     full = work.write(texts.select("id", "text").join(candidates, "id", "left_semi").mapInArrow(
-        lambda batches: _sets(batches, words), "id long, n int, shingles array<long>"), "sets")
+        lambda batches: _sets(batches, words), "id long, n int, sketch binary, shingles array<long>"), "sets")
 
     # order each set from rare to frequent; shingles that only one set holds come first
     each = full.select("id", "n", F.explode("shingles").alias("key"))
@@ -92,30 +108,34 @@ def _links(work: Workspace, texts: DataFrame, made: DataFrame, percent: int, wor
     ranked = each.join(held, "key").groupBy("id", "n").agg(
         F.sort_array(F.collect_list(F.struct("df", "key"))).alias("ranked"))
     own = F.col("n") - F.size("ranked")
+    spread = (own + F.aggregate("ranked.df", F.lit(0).cast("long"), lambda total, df: total + df)) / F.col("n")
     length = F.col("n") - _least_overlap(F.col("n"), percent) + 1 - own
     ranked = work.write(ranked.where(length > 0).select(
-        "id", "n", own.alias("own"), F.col("ranked.key").alias("keys"),
+        "id", "n", own.alias("own"), spread.alias("spread"), F.col("ranked.key").alias("keys"),
         F.slice("ranked.key", F.lit(1), F.least(length, F.size("ranked")).cast("int")).alias("prefix"))
         .withColumn("prefix_key", F.xxhash64("prefix")), "ranked")
-    work.drop("sets", "candidates")
 
-    # groups: same size, same prefix; the first member speaks for all
+    # groups: same size, same prefix; the most central member speaks for all
     group = ["n", "own", "prefix_key"]
-    heads = ranked.groupBy(*group).agg(F.min("id").alias("head"), F.first("prefix").alias("prefix"))
-    members = work.write(ranked.select("id", *group).join(heads.drop("prefix"), group), "members")
-    tokens = work.write(heads.select("head", "n", "own", F.explode("prefix").alias("key")), "tokens")
+    heads = ranked.groupBy(*group).agg(F.max(F.struct("spread", F.col("id").alias("head"), "prefix")).alias("h"))
+    heads = heads.select(*group, "h.*")
+    members = work.write(ranked.select("id", *group).join(heads.select(*group, "head"), group), "members")
+    tokens = work.write(heads.select("head", "spread", F.posexplode("prefix").alias("place", "key")), "tokens")
 
-    # first the most central group of each prefix shingle, then what this leaves apart
-    centre = tokens.groupBy("key").agg(F.min(F.struct((F.col("own") / F.col("n")).alias("lack"), "head")).alias("c"))
+    # the most central group of a shingle holds what most others hold; then what this leaves apart
+    centre = tokens.groupBy("key").agg(F.max(F.struct("spread", "head")).alias("c"))
     spokes = tokens.join(centre, "key").select(F.col("head").alias("a"), F.col("c.head").alias("b"))
     inner = members.select(F.col("id").alias("a"), F.col("head").alias("b"))
     near = work.write(_similar(spokes.unionAll(inner), ranked, percent), "central-links")
     placed = components(work, near, "central")
     labelled = work.write(members.join(placed, "id", "left").select(
         "id", "n", "own", "head", F.coalesce("component", "id").alias("part")), "labelled")
-    spread = tokens.select("head", "key").join(labelled, "head")
-    apart = spread.groupBy("key").agg(F.min("part").alias("x"), F.max("part").alias("y")).where("x <> y")
-    rest = (spread.join(apart.select("key"), "key").select("key", "id", "n", "own", "part")
+    # a pair can share no more than the shingles from its first common one on
+    placed = tokens.select("head", "key", "place").join(labelled, "head").withColumn(
+        "behind", F.col("n") - F.col("own") - F.col("place"))
+    apart = placed.groupBy("key").agg(F.min("part").alias("x"), F.max("part").alias("y")).where("x <> y")
+    sketches = full.select("id", "sketch").dropDuplicates(["id"])
+    rest = (placed.join(apart.select("key"), "key").join(sketches, "id").select("key", "id", "n", "behind", "part", "sketch")
             .repartition("key").sortWithinPartitions("key")
             .mapInArrow(lambda batches: _pairs_apart(batches, percent), "a long, b long"))
     last = work.write(_similar(rest, ranked, percent), "other-links")
@@ -165,8 +185,8 @@ def _shingles(block: Block, words: int) -> tuple[np.ndarray, np.ndarray]:
 def _signatures(batches: Iterator[pa.RecordBatch], percent: int, words: int) -> Iterator[pa.RecordBatch]:
     """Size and name of each set, and its smallest shingles.
 
-    Similar sets of n share all but (100 - percent) % of them; a twentieth more is
-    taken, so that a single shared passage doesn't make a candidate.
+    Similar sets of n share all but (100 - percent) % of them; _EXTRA % more are
+    taken, so that a single shared passage makes no candidate.
     """
     for batch in batches:
         counts, sums, keys, taken = [], [], [np.zeros(0, np.uint64)], []
@@ -178,7 +198,7 @@ def _signatures(batches: Iterator[pa.RecordBatch], percent: int, words: int) ->
                 running = np.zeros(len(names) + 1, np.uint64)
                 np.cumsum(mix(names ^ np.uint64(salt)), out=running[1:])
                 totals.append((running[edges[1:]] - running[edges[:-1]]).view(np.int64))
-            take = np.where(n > 0, n - (percent * n + 99) // 100 + 1 + n // 20, 0)
+            take = np.where(n > 0, n - (percent * n + 99) // 100 + 1 + n * _EXTRA // 100, 0)
             take = np.minimum(take, n)
             place = np.arange(len(names)) - np.repeat(edges[:-1], n)
             keys.append(names[place < np.repeat(take, n)])
@@ -200,20 +220,26 @@ def _sets(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[pa.RecordBa
     for batch in batches:
         for block in text_blocks(batch.column("text")):
             names, n = _shingles(block, words)
+            bit = np.repeat(np.arange(len(block)), n) * _SKETCH + (names % np.uint64(_SKETCH)).astype(np.int64)
+            odd = np.packbits(np.bincount(bit, minlength=len(block) * _SKETCH) % 2 == 1).tobytes()
+            size = _SKETCH // 8
             yield pa.RecordBatch.from_arrays([
                 batch.column("id").slice(block.first, len(block)), pa.array(n.astype(np.int32)),
-                list_array(pa.array(names.view(np.int64)), n)], ["id", "n", "shingles"])
+                pa.array([odd[at:at + size] for at in range(0, len(odd), size)], pa.binary()),
+                list_array(pa.array(names.view(np.int64)), n)], ["id", "n", "sketch", "shingles"])
 
 
 def _pairs_apart(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
     """Pairs with a common prefix shingle in different components that sizes don't rule out."""
-    names = ["key", "id", "n", "own", "part"]
-    rows = {name: np.zeros(0, np.int64) for name in names}
+    names = ["key", "id", "n", "behind", "part", "sketch"]
+    rows = {name: np.zeros(0, np.int64) for name in names} | {"sketch": np.zeros((0, _SKETCH // 64), np.uint64)}
     for batch in batches:
         if not batch.num_rows:
             continue
-        for name in names:
+        for name in names[:-1]:
             rows[name] = np.append(rows[name], batch.column(name).to_numpy().astype(np.int64))
+        sketch = np.frombuffer(b"".join(batch.column("sketch").to_pylist()), np.uint64)
+        rows["sketch"] = np.concatenate([rows["sketch"], sketch.reshape(-1, _SKETCH // 64)])
         edges = np.flatnonzero(np.diff(rows["key"])) + 1
         at = 0
         for edge in edges.tolist():  # the last key may go on in the next batch
@@ -224,18 +250,23 @@ def _pairs_apart(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa
 
 
 def _pairs_of_key(rows: dict[str, np.ndarray], percent: int) -> Iterator[pa.RecordBatch]:
-    n, part, ids = rows["n"], rows["part"], rows["id"]
-    common = n - rows["own"]
+    n, part, ids, sketch = rows["n"], rows["part"], rows["id"], rows["sketch"]
+    behind = rows["behind"]
     parts, inverse, sizes = np.unique(part, return_inverse=True, return_counts=True)
     if len(parts) < 2:
         return
     # the largest component needs no comparison with itself, so it only stands on one side
     others = np.flatnonzero(inverse != np.argmax(sizes))
-    step = max(1, 4_000_000 // len(n))
+    step = max(1, 200_000 // len(n))
     for at in range(0, len(others), step):
         one = others[at:at + step, None]
-        most = np.minimum(common[one], common[None, :])
+        most = np.minimum(behind[one], behind[None, :])
         fits = 100 * most >= percent * (n[one] + n[None, :] - most)
         i, j = np.nonzero(fits & (part[one] != part[None, :]))
+        # each odd bit of two sketches together stands for a shingle that only one set has
+        apart = np.bitwise_count(sketch[one[i, 0]] ^ sketch[j]).sum(axis=1, dtype=np.int64)
+        both = (n[one[i, 0]] + n[j] - apart) // 2
+        near = 100 * both >= percent * (n[one[i, 0]] + n[j] - both)
+        i, j = i[near], j[near]
         if len(i):
             yield pa.RecordBatch.from_arrays([pa.array(ids[one[i, 0]]), pa.array(ids[j])], ["a", "b"])
