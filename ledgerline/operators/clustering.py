@@ -26,10 +26,10 @@ VECTOR = "features"
 RAW_CLUSTER = "raw_cluster"
 
 # Lloyd iterations run until no centre moves more than TOLERANCE (scaled
-# units) or MAX_ITER passes; both are tighter than MLlib's defaults so the
-# reported centres are the means of their points.
-MAX_ITER = 100
-TOLERANCE = 1e-7
+# units), so the reported centres are the means of their points. A fit that
+# takes MAX_ITER passes has not converged and is an error.
+MAX_ITER = 10_000
+TOLERANCE = 1e-5
 
 
 @dataclass
@@ -61,6 +61,8 @@ def fit_kmeans(features: DataFrame, scaled_columns: Sequence[str], original_colu
         raise ValueError("k must be at least 2")
     model = KMeans(k=k, seed=seed, maxIter=MAX_ITER, tol=TOLERANCE, featuresCol=VECTOR,
                    predictionCol=RAW_CLUSTER).fit(features)
+    if model.summary.numIter >= MAX_ITER:
+        raise RuntimeError(f"k-means did not converge in {MAX_ITER} passes")
     centres = []
     for raw, centre in enumerate(model.clusterCenters()):
         scaled = tuple(float(v) for v in centre)

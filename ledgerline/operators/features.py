@@ -1,8 +1,7 @@
 """Feature preparation: usable-row filters, min-max scaling, label indexing.
 
-Fitted values (per-feature ranges, the label dictionary) are model-sized and
-are the only things computed on the driver; the per-row work is plain column
-arithmetic that stays inside generated code.
+Fitted ranges are model-sized and the only thing computed on the driver; the
+per-row work is plain column arithmetic that stays inside generated code.
 """
 
 from __future__ import annotations
@@ -16,13 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerline.operators.relational import not_missing
-
-# Dictionaries up to this many rows and bytes (label text plus a fixed
-# per-row allowance) are numbered on the driver and broadcast to every task;
-# larger ones are numbered and joined in a distributed way.
-BROADCAST_ROW_LIMIT = 100_000
-BROADCAST_BYTE_LIMIT = 8 * 1024 * 1024
-_ROW_OVERHEAD_BYTES = 32
+from ledgerline.session import new_work_path
 
 
 def usable_rows(df: DataFrame, features: Sequence[str], label: str | None = None) -> DataFrame:
@@ -86,35 +79,24 @@ def label_dictionary(df: DataFrame, label: str) -> DataFrame:
     """``label, label_index, n``: labels numbered from 0.0 by falling frequency.
 
     Equal counts are ordered by the label itself (binary, i.e. code-point,
-    order). The counts are a partial-plus-final aggregation; their sorted head
-    is fetched with a row limit (a bounded top-k). When every label fits under
-    BROADCAST_ROW_LIMIT rows and BROADCAST_BYTE_LIMIT bytes the dictionary is
-    numbered on the driver and returned as a small local table; otherwise the
-    distributed sort is numbered with per-partition offsets (``zipWithIndex``),
-    so no task holds all labels.
+    order). The sorted counts are numbered with per-partition offsets
+    (``zipWithIndex``), so no task holds all labels, and written to the shared
+    folder: a join then knows the dictionary's size and broadcasts it while it
+    is small, whatever the size of the other side.
     """
     spark = df.sparkSession
     counts = df.where(F.col(label).isNotNull()).groupBy(F.col(label).alias("label")).agg(
         F.count(F.lit(1)).alias("n"))
     ordered = counts.orderBy(F.col("n").desc(), F.col("label").asc())
-    head = ordered.limit(BROADCAST_ROW_LIMIT + 1).collect()
-    size = sum(len(r["label"].encode("utf-8")) + _ROW_OVERHEAD_BYTES for r in head)
-    if len(head) <= BROADCAST_ROW_LIMIT and size <= BROADCAST_BYTE_LIMIT:
-        rows = [(r["label"], float(i), r["n"]) for i, r in enumerate(head)]
-        return spark.createDataFrame(rows, _DICTIONARY_SCHEMA)
     numbered = ordered.rdd.zipWithIndex().map(lambda pair: (pair[0][0], float(pair[1]), pair[0][1]))
-    return spark.createDataFrame(numbered, _DICTIONARY_SCHEMA)
+    path = new_work_path(spark, "labels")
+    spark.createDataFrame(numbered, _DICTIONARY_SCHEMA).write.parquet(path)
+    return spark.read.schema(_DICTIONARY_SCHEMA).parquet(path)
 
 
 def join_dictionary(df: DataFrame, dictionary: DataFrame, left_key: str, right_key: str) -> DataFrame:
-    """Inner join to a dictionary: broadcast when it is a small local table, else shuffled.
-
-    A local table was already bounded by BROADCAST_ROW_LIMIT rows when it was
-    built; a distributed one is joined with a shuffle, where adaptive
-    execution can still split a skewed key.
-    """
-    dictionary = dictionary.withColumnRenamed(right_key, "__dict_key")
-    right = F.broadcast(dictionary) if dictionary.isLocal() else dictionary
+    """Inner join to a stored dictionary."""
+    right = dictionary.withColumnRenamed(right_key, "__dict_key")
     return df.join(right, df[left_key] == right["__dict_key"], "inner").drop("__dict_key")
 
 

@@ -1,22 +1,14 @@
-"""Shared fixtures: one local session, the test-data folders, and a result comparer."""
+"""Shared fixtures: one local session and the test-data folders."""
 
 from __future__ import annotations
 
-import math
 import os
 import tempfile
 
 import pytest
 
 from ledgerline.session import build_session
-
-TABLES = ["order_lines", "order_feed", "annual_reports", "weather_obs", "points_2d",
-          "points_3d", "text_lines", "integer_samples"]
-
-
-def data_root() -> str:
-    return os.environ["TEST_DATA_DIR"]
-
+from table_helpers import data_root
 
 def sf_dir(scale: str = "0.01") -> str:
     return os.path.join(data_root(), f"sf{scale}")
@@ -35,33 +27,3 @@ def spark():
 @pytest.fixture(scope="session")
 def tables_dir() -> str:
     return sf_dir("0.01")
-
-
-def normalise(value):
-    if isinstance(value, float):
-        if math.isnan(value):
-            return ("nan",)
-        return round(value, 6)
-    if isinstance(value, (list, tuple)):
-        return tuple(normalise(v) for v in value)
-    if hasattr(value, "item") and not isinstance(value, (str, bytes)):
-        return normalise(value.item())
-    return value
-
-
-def _key(row):
-    return tuple((v is None, str(type(v)), v if v is not None else 0) for v in row)
-
-
-def rows_equal(spark_rows, duck_rows, rel=1e-9):
-    """Compare two row multisets, floats with relative tolerance."""
-    a = sorted((tuple(normalise(v) for v in r) for r in spark_rows), key=_key)
-    b = sorted((tuple(normalise(v) for v in r) for r in duck_rows), key=_key)
-    assert len(a) == len(b), f"row counts differ: {len(a)} vs {len(b)}"
-    for x, y in zip(a, b):
-        assert len(x) == len(y)
-        for u, v in zip(x, y):
-            if isinstance(u, float) and isinstance(v, float):
-                assert math.isclose(u, v, rel_tol=rel, abs_tol=1e-6), (x, y)
-            else:
-                assert u == v or (u is None and v is None), (x, y)

@@ -8,7 +8,7 @@ import random
 import numpy as np
 import pytest
 
-from conftest import data_root
+from table_helpers import data_root
 from ledgerline.operators import clustering, features
 from ledgerline.plans import points
 
@@ -172,18 +172,35 @@ def test_silhouette_by_label_matches_brute_force(spark, tables_dir):
     assert got == pytest.approx(brute_silhouette(x, g), rel=1e-9)
 
 
-def test_large_dictionary_is_numbered_distributed(spark, monkeypatch):
-    monkeypatch.setattr(features, "BROADCAST_ROW_LIMIT", 2)
+def test_dictionary_numbers_every_label(spark):
     labels = ["b", "a", "c", "c", "d", "d", "d", None]
     df = spark.createDataFrame([(i, v) for i, v in enumerate(labels)], "point_id long, LABEL string")
-    dictionary = features.label_dictionary(df, "LABEL")
-    assert not dictionary.isLocal()
-    got = {r["label"]: r["label_index"] for r in dictionary.collect()}
+    got = {r["label"]: r["label_index"] for r in features.label_dictionary(df, "LABEL").collect()}
     assert got == {"d": 0.0, "c": 1.0, "a": 2.0, "b": 3.0}
     indexed = {r["point_id"]: r["label_index"] for r in features.index_labels(df, "LABEL").collect()}
     assert indexed == {i: got[v] for i, v in enumerate(labels) if v is not None}
 
 
+def test_points_stay_where_they_are_in_the_label_join(spark, tables_dir):
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "20k")  # below the points, above the dictionary
+    try:
+        points_2d = spark.read.parquet(f"{tables_dir}/points_2d.parquet")
+        joined = features.index_labels(points_2d, "LABEL")
+        joined.count()
+        plan = joined._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert "BroadcastHashJoin" in plan and "BuildRight" in plan
+    assert "Exchange hashpartitioning" not in plan
+
+
+def test_unfinished_fit_is_an_error(spark, tables_dir, monkeypatch):
+    monkeypatch.setattr(clustering, "MAX_ITER", 1)
+    with pytest.raises(RuntimeError, match="converge"):
+        points.kmeans_centers_2d(spark, tables_dir)
+
+
 def test_label_clusters_are_a_local_optimum(spark, tables_dir):
     rows = points.labelled_features(spark, tables_dir).collect()
     cols = ["a", "b", "label_index"]
@@ -214,11 +231,3 @@ def test_few_points_and_empty_ranges(spark):
 
 def test_empty_sweep_range(spark, tables_dir):
     assert points.silhouette_sweep(spark, tables_dir, low=5, high=4).count() == 0
-
-
-def test_wide_labels_are_not_broadcast(spark, monkeypatch):
-    monkeypatch.setattr(features, "BROADCAST_BYTE_LIMIT", 100)
-    df = spark.createDataFrame([(i, "x" * 60 + str(i % 3)) for i in range(9)], "point_id long, LABEL string")
-    dictionary = features.label_dictionary(df, "LABEL")
-    assert not dictionary.isLocal()
-    assert sorted(r["label_index"] for r in dictionary.collect()) == [0.0, 1.0, 2.0]

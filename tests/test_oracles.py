@@ -11,7 +11,7 @@ import os
 import duckdb
 import pytest
 
-from conftest import TABLES, data_root, rows_equal
+from table_helpers import TABLES, data_root, rows_equal
 from ledgerline.plans import corpus, integers, points, reports, retail, weather
 
 CASES = [
