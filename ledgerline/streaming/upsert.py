@@ -17,6 +17,7 @@ from pyspark.sql import types as T
 
 from ledgerline.operators.sales import yearly_totals
 from ledgerline.sources.schemas import REPORT_SCHEMA
+from ledgerline.streaming.feed import wait_until_done
 
 VERSION = "version"
 TOTALS_SCHEMA = T.StructType([
@@ -88,7 +89,7 @@ def merger(spark: SparkSession, table: str, keep: int | None = None):
 
 
 def upsert_until_done(spark: SparkSession, source: str, checkpoint: str, table: str,
-                      max_files_per_trigger: int = 1, timeout_s: float = 600,
+                      max_files_per_trigger: int = 1, timeout_s: float | None = None,
                       keep: int | None = None) -> DataFrame:
     """Merge every report file now in ``source`` (Parquet) into ``table``; return its newest version."""
     stream = (spark.readStream.schema(REPORT_SCHEMA)
@@ -99,10 +100,5 @@ def upsert_until_done(spark: SparkSession, source: str, checkpoint: str, table:
              .foreachBatch(merger(spark, table, keep))
              .trigger(availableNow=True)
              .start())
-    finished = query.awaitTermination(timeout_s)
-    if not finished:
-        query.stop()
-        raise TimeoutError(f"report merge did not finish in {timeout_s}s")
-    if query.exception() is not None:
-        raise RuntimeError(str(query.exception()))
+    wait_until_done(query, timeout_s)
     return stored_totals(spark, table)

@@ -69,3 +69,19 @@ def test_text_lines_keep_blank_lines(spark):
     write(os.path.join(folder, "lyrics"), "song.txt", "not read\n")
     lines = sorted(r["line"] for r in text_lines(spark, f"{folder}/articles/*").collect())
     assert lines == sorted(["first line", "", "   ", "last\ttab ", "x"])
+
+
+def test_empty_cells_and_empty_strings_differ(spark, tmp_path):
+    from ledgerline.sources.csv import csv_with_schema
+    from ledgerline.streaming.feed import stream_csv, wait_until_done
+
+    folder = tmp_path / "cells"
+    folder.mkdir()
+    (folder / "a.csv").write_text('a,b\n1,\n2,""\n3," x "\n')
+    schema = spark.createDataFrame([], "a int, b string").schema
+    want = [(1, None), (2, ""), (3, " x ")]
+    assert sorted(map(tuple, csv_with_schema(spark, str(folder), schema).collect())) == want
+    query = (stream_csv(spark, str(folder), schema).writeStream.option("checkpointLocation", str(tmp_path / "state"))
+             .trigger(availableNow=True).start(str(tmp_path / "out"), format="parquet"))
+    wait_until_done(query)
+    assert sorted(map(tuple, spark.read.parquet(str(tmp_path / "out")).collect())) == want

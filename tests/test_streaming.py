@@ -148,3 +148,12 @@ def test_keep_prunes_only_own_snapshots(spark, workdir):
     left = sorted(os.listdir(f"{workdir}/out"))
     # The earlier run's snapshot stays; of this run's three batches only the newest is kept.
     assert [n for n in left if n.startswith("batch_id=")] == first + ["batch_id=0000000003"]
+
+
+def test_streams_run_without_a_time_limit():
+    import inspect
+
+    from ledgerline.streaming import feed, upsert
+
+    for run in (feed.day_totals_until_done, feed.ingest_until_done, upsert.upsert_until_done):
+        assert inspect.signature(run).parameters["timeout_s"].default is None
