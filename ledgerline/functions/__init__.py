@@ -5,7 +5,7 @@ so it runs inside the JVM and, apart from the higher-order array functions,
 inside whole-stage code generation.
 """
 
-from ledgerline.functions.brackets import bracket_profile
+from ledgerline.functions.brackets import with_bracket_profile
 from ledgerline.functions.primes import prime_factors
 from ledgerline.functions.sales import order_day, revenue
 from ledgerline.functions.text import (
@@ -19,7 +19,6 @@ from ledgerline.functions.text import (
 
 __all__ = [
     "ascii_digit_count",
-    "bracket_profile",
     "is_blank",
     "non_space_length",
     "order_day",
@@ -27,5 +26,6 @@ __all__ = [
     "revenue",
     "token_count",
     "tokens",
+    "with_bracket_profile",
     "words_of_length",
 ]

@@ -2,36 +2,33 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
+from collections.abc import Sequence
 
-_PROFILE_TYPE = "struct<balanced:boolean,single_nest:boolean,n_brackets:int>"
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 
-def bracket_profile(text: Column) -> Column:
-    """struct<balanced, single_nest, n_brackets> for the ( and ) characters of ``text``.
+def with_bracket_profile(df: DataFrame, text: str, keep: Sequence[str] = ()) -> DataFrame:
+    """``keep`` columns with balanced, single_nest and n_brackets for the ( and ) of ``text``.
 
     Only round brackets matter. ``balanced``: the running depth never drops
     below zero and ends at zero (no brackets is balanced). ``single_nest``:
     balanced and, with everything else removed, no ")(" occurs, so the brackets
-    form one nest such as "((()))". One left-to-right fold per value keeps the
-    depth and its minimum, O(length) with no regex backtracking.
+    form one nest such as "((()))". Null text gives nulls. One left-to-right
+    fold per value keeps the depth and its minimum; each step is a projection of
+    its own, so the fold runs once, and not at all for text without brackets.
     """
-    brackets = F.regexp_replace(text, r"[^()]", "")
+    brackets = F.col("__brackets")
     steps = F.transform(F.split(brackets, ""), lambda c: F.when(c == "(", 1).when(c == ")", -1).otherwise(0))
     folded = F.aggregate(
         steps,
         F.struct(F.lit(0).alias("depth"), F.lit(0).alias("low")),
         lambda acc, d: F.struct((acc["depth"] + d).alias("depth"),
                                 F.least(acc["low"], acc["depth"] + d).alias("low")))
-    balanced = (folded["depth"] == 0) & (folded["low"] >= 0)
-    single = balanced & ~F.contains(brackets, F.lit(")("))
-    profile = F.struct(balanced.alias("balanced"), single.alias("single_nest"),
-                       F.length(brackets).alias("n_brackets"))
-    # Most values hold no bracket at all; they skip the fold. Null stays null.
-    none = F.struct(F.lit(True).alias("balanced"), F.lit(True).alias("single_nest"),
-                    F.lit(0).alias("n_brackets"))
-    return (F.when(text.isNull(), F.lit(None).cast(_PROFILE_TYPE))
-            .when(F.length(brackets) == 0, none)
-            .otherwise(profile))
+    level = df.select(*keep, F.regexp_replace(text, r"[^()]", "").alias("__brackets")).select(
+        *keep, "__brackets", F.when(F.length(brackets) > 0, folded).alias("__level"))
+    balanced = F.when(F.length(brackets) == 0, True).otherwise(
+        (F.col("__level.depth") == 0) & (F.col("__level.low") >= 0))
+    return (level.select(*keep, "__brackets", balanced.alias("balanced"))
+            .select(*keep, "balanced", (F.col("balanced") & ~F.contains(brackets, F.lit(")("))).alias("single_nest"),
+                    F.length(brackets).alias("n_brackets")))

@@ -142,10 +142,13 @@ def top_customers(df: DataFrame, n: int = 10, name: str = "customername",
     ``customer`` is the normalised name; ``n_lines`` counts all the customer's
     lines and ``revenue`` sums their non-null revenues. One customer may hold a
     large share of all lines: the partial aggregation sums it inside every
-    task, so the shuffle carries one row per customer and task.
+    task, so the shuffle carries one row per spelling and task. Names are
+    normalised once per spelling, not per line.
     """
-    totals = (df.select(customer_key(name).alias("customer"), revenue(quantity, price).alias("revenue"))
-              .groupBy("customer")
-              .agg(F.count(F.lit(1)).alias("n_lines"), F.sum("revenue").alias("revenue")))
+    spellings = (df.select(F.col(name).alias("name"), revenue(quantity, price).alias("revenue"))
+                 .groupBy("name")
+                 .agg(F.count(F.lit(1)).alias("n_lines"), F.sum("revenue").alias("revenue")))
+    totals = (spellings.groupBy(customer_key("name").alias("customer"))
+              .agg(F.sum("n_lines").alias("n_lines"), F.sum("revenue").alias("revenue")))
     order = [F.col("revenue").desc_nulls_last(), F.col("customer").asc()]
     return top_n(totals, n, order).select("rank", "customer", "n_lines", "revenue")

@@ -2,24 +2,16 @@
 
 * Vocabulary size: HyperLogLog++ (``approx_count_distinct``), whose sketch is
   a fixed-size register array merged across tasks by the partial aggregation.
-* Frequent words: Misra-Gries summaries. Each task folds its tokens, one
-  Arrow batch at a time, into at most ``k`` counters; summaries are mergeable
-  (sum, then the total under-count is at most N / (k + 1)), so the per-task
-  summaries add up in one ordinary shuffle on the word.
+* Frequent words: ``approx_top_k``, whose sketch keeps a bounded number of
+  counters and merges the same way.
 """
 
 from __future__ import annotations
 
 import math
-import sys
-from collections.abc import Iterator
 
-import pandas as pd
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-from pyspark import cloudpickle
 
 from ledgerline.functions.text import tokens
 
@@ -30,61 +22,19 @@ def approx_distinct_words(df: DataFrame, line: str = "line", rsd: float = 0.01)
     return words.agg(F.approx_count_distinct("word", rsd).cast("double").alias("approx_words"))
 
 
-# Ship this module's code with the summariser so executors need no installed package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-_SUMMARY_SCHEMA = T.StructType([
-    T.StructField("word", T.StringType(), True),
-    T.StructField("n", T.LongType(), False),
-])
-
-
-def _misra_gries(k: int):
-    def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counters = pd.Series(dtype="int64")
-        total = 0
-        for batch in batches:
-            words = batch["word"]
-            total += len(words)
-            counters = counters.add(words.value_counts(), fill_value=0).astype("int64")
-            if len(counters) > k:
-                # Subtract the (k+1)-th largest count from every counter and keep
-                # the positive ones: at most k survive, each under-counted by the
-                # total subtracted so far, which never exceeds N_task / (k + 1).
-                cut = counters.nlargest(k + 1).iloc[-1]
-                counters = counters[counters > cut] - cut
-        out = pd.DataFrame({"word": counters.index.astype(object), "n": counters.to_numpy()})
-        # A row with a null word carries the task's token count, so N needs no second scan.
-        yield pd.concat([out, pd.DataFrame({"word": [None], "n": [total]})], ignore_index=True)
-
-    return summarize
-
-
 def frequent_words(df: DataFrame, threshold: float = 0.001, line: str = "line",
                    error: float | None = None) -> DataFrame:
     """``word, approx_n`` for every token above ``threshold`` of all N tokens.
 
-    With per-token error ``error`` (default threshold / 4) the result holds
-    every word whose count exceeds threshold * N, none at or below
-    (threshold - 2 * error) * N, and under-counts each by at most error * N.
-    Memory per task is O(1 / error) counters plus one Arrow batch.
+    The result holds every word whose count exceeds threshold * N and none at or
+    below (threshold - error) * N; counts are too high by at most error * N
+    (default threshold / 4). Memory per task is O(1 / error) counters.
     """
     error = threshold / 4 if error is None else error
     if not 0 < error < threshold:
         raise ValueError("error must lie strictly between 0 and threshold")
-    k = max(1, math.ceil(1 / error) - 1)
+    most, tracked = math.ceil(2 / threshold), math.ceil(5 / error)
     words = df.select(F.explode(tokens(line)).alias("word"))
-    summaries = words.mapInPandas(_misra_gries(k), _SUMMARY_SCHEMA)
-    # The merged summaries hold at most k rows per task; keep them for the two reads below.
-    merged = summaries.groupBy("word").agg(F.sum("n").alias("n")).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        total = merged.where(F.col("word").isNull()).first()
-        n_tokens = int(total["n"]) if total is not None else 0
-        cutoff = (threshold - error) * n_tokens
-        # Every reported word counts more than (threshold - error) N, so fewer
-        # than 1 / (threshold - error) rows come back.
-        rows = (merged.where(F.col("word").isNotNull() & (F.col("n") > F.lit(cutoff)))
-                .select("word", F.col("n").cast("bigint").alias("approx_n")).collect())
-    finally:
-        merged.unpersist()
-    return df.sparkSession.createDataFrame(rows, "word string, approx_n bigint")
+    top = words.agg(F.expr(f"approx_top_k(word, {most}, {max(most, tracked)})").alias("top"), F.count(F.lit(1)).alias("total"))
+    return (top.select(F.explode("top").alias("w"), "total").where(F.col("w.count") > F.lit(threshold) * F.col("total"))
+            .select(F.col("w.item").alias("word"), F.col("w.count").alias("approx_n")))

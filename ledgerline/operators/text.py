@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerline.functions.brackets import bracket_profile
+from ledgerline.functions.brackets import with_bracket_profile
 from ledgerline.functions.text import (
     ascii_digit_count,
     is_blank,
@@ -113,16 +113,14 @@ def corpus_statistics(df: DataFrame, by: Sequence[str] = ("corpus",), line: str
 
 def balanced_parentheses(df: DataFrame, line: str = "line", keep: Sequence[str] = ("line_id",)) -> DataFrame:
     """Per row: ``balanced``, ``single_nest`` and ``n_brackets`` of its round brackets."""
-    profile = bracket_profile(F.col(line))
-    return df.select(*keep, profile.alias("p")).select(*keep, "p.balanced", "p.single_nest", "p.n_brackets")
+    return with_bracket_profile(df, line, keep)
 
 
 def unbalanced_lines_by_file(df: DataFrame, by: Sequence[str] = ("corpus", "file_name"),
                              line: str = "line") -> DataFrame:
     """Per file: lines, lines not balanced, and balanced lines with several nests."""
-    p = bracket_profile(F.col(line))
-    return (df.select(*by, p.alias("p"))
+    return (with_bracket_profile(df, line, by)
             .groupBy(*by)
             .agg(F.count(F.lit(1)).alias("n_lines"),
-                 F.count(F.when(~F.col("p.balanced"), 1)).alias("n_unbalanced"),
-                 F.count(F.when(F.col("p.balanced") & ~F.col("p.single_nest"), 1)).alias("n_multi_nest")))
+                 F.count(F.when(~F.col("balanced"), 1)).alias("n_unbalanced"),
+                 F.count(F.when(F.col("balanced") & ~F.col("single_nest"), 1)).alias("n_multi_nest")))

@@ -224,6 +224,8 @@ def best_selling_days_from_export(spark: SparkSession, export_path: str, n: int
     export = read_order_export(spark, export_path)
     ranked = sql_over_views(spark, sales.RANKED_DAYS_SPARK_SQL.format(view="order_lines", n=int(n)),
                             order_lines=export)
+    # n rows: kept, so that printing and reading them scan the export once
+    ranked = spark.createDataFrame(ranked.collect(), ranked.schema)
     if show:
         ranked.show(n, truncate=False)
     return ranked

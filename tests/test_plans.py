@@ -42,3 +42,13 @@ def test_no_python_in_relational_queries(spark, tables_dir):
                   corpus.corpus_statistics, corpus.unbalanced_lines_by_file):
         text = plan(query(spark, tables_dir))
         assert "Python" not in text and "ArrowEval" not in text, query.__name__
+
+
+def test_brackets_are_folded_once(spark, tables_dir):
+    for query in (corpus.balanced_parentheses, corpus.unbalanced_lines_by_file):
+        optimized = query(spark, tables_dir)._jdf.queryExecution().optimizedPlan().toString()
+        assert optimized.count("aggregate(") == 1
+
+
+def test_customer_names_are_summed_before_normalising(spark, tables_dir):
+    assert plan(retail.retail_top_customers(spark, tables_dir)).count("partial_sum") >= 2

@@ -6,7 +6,7 @@ import os
 
 import pytest
 
-from conftest import data_root
+from table_helpers import data_root
 from ledgerline.operators import sketches, text
 from ledgerline.plans import corpus
 
@@ -38,3 +38,10 @@ def test_vocabulary_estimate_within_five_percent(spark, tables_dir):
     exact = corpus.corpus_word_frequencies(spark, tables_dir).count()
     approx = corpus.approx_vocabulary_size(spark, tables_dir).first()["approx_words"]
     assert abs(approx - exact) <= 0.05 * exact
+
+
+def test_more_words_than_counters(spark):
+    df = spark.range(60_000).selectExpr("concat('often word', id, IF(id % 2 = 0, ' half', '')) AS line").repartition(5)
+    got = {r["word"]: r["approx_n"] for r in sketches.frequent_words(df, threshold=0.01).collect()}
+    assert got.keys() == {"often", "half"}
+    assert abs(got["often"] - 60_000) <= 0.0025 * 150_000 and abs(got["half"] - 30_000) <= 0.0025 * 150_000
