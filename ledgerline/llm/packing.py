@@ -22,7 +22,8 @@ from ledgerline.llm.frames import packed, unpacked
 from ledgerline.llm.textblocks import LOWER, text_blocks
 from ledgerline.llm.workspace import Workspace
 
-_CACHED_WORDS = 1_000_000
+#: Words that a worker remembers in each of its two generations.
+_CACHED_WORDS = 200_000
 
 #: A bin as runs of equal lengths, longest first: ((length, how many), ...).
 Pattern = tuple[tuple[int, int], ...]
@@ -48,24 +49,40 @@ def token_pieces(documents: DataFrame, tokenizer_file: str, capacity: int = 4096
     return unpacked(pieces, **{name: F.col(name) for name in ("piece", "start", "length", "ids")})
 
 
-_tokenizers: dict[int, tuple[Tokenizer, dict[bytes, bytes]]] = {}
+class _WordIds:
+    """Ids by word. Words not used for a while are forgotten, so memory stays bounded."""
+
+    def __init__(self, settings: str):
+        self.tokenizer = Tokenizer.from_str(settings)
+        self.recent: dict[bytes, bytes] = {}
+        self.older: dict[bytes, bytes] = {}
+
+    def of(self, words: set[bytes]) -> dict[bytes, bytes]:
+        found = {word: self.recent[word] for word in words & self.recent.keys()}
+        used = {word: self.older[word] for word in (words - found.keys()) & self.older.keys()}
+        new = list(words - found.keys() - used.keys())
+        encoded = self.tokenizer.encode_batch_fast([word.decode() for word in new], add_special_tokens=False)
+        used.update(zip(new, (np.array(x.ids, "<u4").tobytes() for x in encoded)))
+        if len(self.recent) + len(used) > _CACHED_WORDS:
+            self.recent, self.older = {}, self.recent
+        self.recent.update(used)
+        return found | used
+
+
+_word_ids: dict[int, _WordIds] = {}
 
 
 def _encode(batches: Iterator[pa.RecordBatch], settings: str, capacity: int, end_id: int) -> Iterator[pa.RecordBatch]:
     os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs a task on each core
-    if hash(settings) not in _tokenizers:
-        _tokenizers[hash(settings)] = Tokenizer.from_str(settings), {}
-    tokenizer, known = _tokenizers[hash(settings)]
+    if hash(settings) not in _word_ids:
+        _word_ids.clear()
+        _word_ids[hash(settings)] = _WordIds(settings)
     lower, end, step = LOWER.tobytes(), np.uint32(end_id).tobytes(), 4 * capacity
     for batch in batches:
         for block in text_blocks(batch.column("text")):
             texts = [text.translate(lower).replace(b"\n", b" ").replace(b"\t", b" ").split(b" ")
                      for text in block.texts()]
-            if len(known) > _CACHED_WORDS:
-                known.clear()
-            new = list({word for words in texts for word in words}.difference(known))
-            found = tokenizer.encode_batch_fast([word.decode() for word in new], add_special_tokens=False)
-            known.update(zip(new, (np.array(x.ids, "<u4").tobytes() for x in found)))
+            known = _word_ids[hash(settings)].of({word for words in texts for word in words})
             owner, piece, ids = [], [], []
             for place, words in enumerate(texts):
                 whole = b"".join([known[word] for word in words]) + end

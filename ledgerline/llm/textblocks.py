@@ -161,9 +161,9 @@ def block_words(block: Block, space: np.ndarray = SPACE, fold: np.ndarray = LOWE
     table = _byte_table()[fold]
     at = 0
     while at < len(starts):  # a very long text goes through in pieces
-        upto = max(at + 1, int(np.searchsorted(ends, starts[at] + 2 * BLOCK_BYTES, "right")))
+        upto = max(at + 1, int(np.searchsorted(ends, starts[at] + BLOCK_BYTES, "right")))
         low, high = int(starts[at]), int(ends[upto - 1])
-        powers, inverse = _powers(1 << max(21, (high - low).bit_length()))
+        powers, inverse = _powers(1 << max(20, (high - low).bit_length()))
         sums = np.zeros(high - low + 1, np.uint64)
         np.cumsum(table[block.data[low:high]] * powers[:high - low], out=sums[1:])
         a, b = starts[at:upto] - low, ends[at:upto] - low
