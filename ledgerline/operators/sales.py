@@ -152,3 +152,22 @@ def top_customers(df: DataFrame, n: int = 10, name: str = "customername",
               .agg(F.sum("n_lines").alias("n_lines"), F.sum("revenue").alias("revenue")))
     order = [F.col("revenue").desc_nulls_last(), F.col("customer").asc()]
     return top_n(totals, n, order).select("rank", "customer", "n_lines", "revenue")
+
+
+def products_bought_together(lines: DataFrame) -> DataFrame:
+    """Pairs of products that one order holds, with their support and lift.
+
+    ``product_a`` comes before ``product_b`` by code point. An order's products are
+    gathered as a set, no larger than the order, and paired within it; what is then
+    shuffled is one partial count per pair and task.
+    """
+    orders = (lines.where(F.col("ordernumber").isNotNull()).groupBy("ordernumber")
+              .agg(F.collect_set("productcode").alias("products")))
+    each = orders.select("products", F.explode("products").alias("product_a"))
+    pairs = (each.select("product_a", F.explode(F.filter("products", lambda p: p > F.col("product_a"))).alias("product_b"))
+             .groupBy("product_a", "product_b").agg(F.count(F.lit(1)).alias("n_orders")))
+    sold = each.groupBy("product_a").agg(F.count(F.lit(1)).cast("double").alias("n"))
+    total = orders.agg(F.count(F.lit(1)).cast("double")).scalar()
+    return (pairs.join(sold.toDF("product_a", "n_a"), "product_a").join(sold.toDF("product_b", "n_b"), "product_b")
+            .select("product_a", "product_b", "n_orders", (F.col("n_orders") / total).alias("support"),
+                    (F.col("n_orders") * total / (F.col("n_a") * F.col("n_b"))).alias("lift")))

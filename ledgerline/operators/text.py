@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerline.functions.brackets import with_bracket_profile
@@ -124,3 +124,21 @@ def unbalanced_lines_by_file(df: DataFrame, by: Sequence[str] = ("corpus", "file
             .agg(F.count(F.lit(1)).alias("n_lines"),
                  F.count(F.when(~F.col("balanced"), 1)).alias("n_unbalanced"),
                  F.count(F.when(F.col("balanced") & ~F.col("single_nest"), 1)).alias("n_multi_nest")))
+
+
+def file_keywords(df: DataFrame, n: int = 10, file: str = "file_name", line: str = "line") -> DataFrame:
+    """The ``n`` words of each file that set it apart most, by n * ln((files + 1) / (n_files + 1)).
+
+    Empty tokens don't count. Scores rank to six decimals, ties by the smaller word.
+    Words are counted per file before anything else, so a word that every file holds
+    costs one row a file.
+    """
+    counts = (df.select(file, F.explode(tokens(line)).alias("word")).where("word <> ''")
+              .groupBy(file, "word").agg(F.count(F.lit(1)).alias("n")))
+    spread = counts.groupBy("word").agg(F.count(F.lit(1)).alias("n_files"))
+    files = df.agg(F.count_distinct(file)).scalar()
+    scored = counts.join(spread, "word").withColumn(
+        "score", F.col("n") * F.log((files + 1) / (F.col("n_files") + 1)))
+    order = Window.partitionBy(file).orderBy(F.round("score", 6).desc(), "word")
+    return (scored.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= n)
+            .select(file, "rank", "word", "n", "n_files", "score"))

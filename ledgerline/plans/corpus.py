@@ -216,3 +216,22 @@ def approx_frequent_words(spark: SparkSession, tables_dir: str,
                           threshold: float = 0.001) -> DataFrame:
     """Words above ``threshold`` of all tokens with approximate counts, in bounded memory."""
     return sketches.frequent_words(_lines(spark, tables_dir), threshold)
+
+
+def file_keywords(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten words that best set each text file apart from the others."""
+    return text.file_keywords(_lines(spark, tables_dir, None, ("file_name", "line")))
+
+
+FILE_KEYWORDS_SQL = f"""
+WITH counts AS (SELECT file_name, word, COUNT(*) AS n
+                FROM (SELECT file_name, unnest({TOKENS_SQL_EXPR}) AS word FROM text_lines)
+                WHERE word <> '' GROUP BY 1, 2),
+     spread AS (SELECT word, COUNT(*) AS n_files FROM counts GROUP BY 1),
+     scored AS (SELECT file_name, word, n, n_files,
+                       n * ln(((SELECT COUNT(DISTINCT file_name) FROM text_lines) + 1) / (n_files + 1)) AS score
+                FROM counts JOIN spread USING (word))
+SELECT file_name, CAST(ROW_NUMBER() OVER (PARTITION BY file_name ORDER BY round(score, 6) DESC, word) AS INTEGER) AS rank,
+       word, n, n_files, score
+FROM scored QUALIFY rank <= 10
+"""

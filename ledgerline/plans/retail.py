@@ -245,3 +245,22 @@ FROM (SELECT lower(trim(customername)) AS customer, COUNT(*) AS n_lines,
       FROM order_lines GROUP BY 1)
 QUALIFY rank <= 10
 """
+
+
+def products_bought_together(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Products that are ordered together, and how much more often than by chance."""
+    return sales.products_bought_together(_order_lines(spark, tables_dir, ["ordernumber", "productcode"]))
+
+
+PRODUCTS_BOUGHT_TOGETHER_SQL = """
+WITH items AS (SELECT DISTINCT ordernumber, productcode FROM order_lines
+               WHERE ordernumber IS NOT NULL AND productcode IS NOT NULL),
+     sold AS (SELECT productcode, COUNT(*) AS n FROM items GROUP BY 1),
+     total AS (SELECT CAST(COUNT(DISTINCT ordernumber) AS DOUBLE) AS n FROM order_lines),
+     pairs AS (SELECT a.productcode AS product_a, b.productcode AS product_b, COUNT(*) AS n_orders
+               FROM items a JOIN items b ON a.ordernumber = b.ordernumber AND a.productcode < b.productcode
+               GROUP BY 1, 2)
+SELECT product_a, product_b, n_orders, n_orders / total.n AS support,
+       n_orders * total.n / (CAST(a.n AS DOUBLE) * b.n) AS lift
+FROM pairs JOIN sold a ON a.productcode = product_a JOIN sold b ON b.productcode = product_b, total
+"""

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerline.operators import relational
+from ledgerline.operators import relational, stations
 from ledgerline.sources.tables import read_table
 
 MEASUREMENTS = ("temp_min_c", "temp_max_c", "precip_mm", "avg_wind_ms")
@@ -42,3 +42,18 @@ WHERE temp_min_c IS NOT NULL AND CAST(temp_min_c AS VARCHAR) NOT IN ('nan', '-na
   AND temp_max_c IS NOT NULL AND CAST(temp_max_c AS VARCHAR) NOT IN ('nan', '-nan')
   AND precip_mm IS NOT NULL AND CAST(precip_mm AS VARCHAR) NOT IN ('nan', '-nan')
 """
+
+
+def weather_station_extremes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lowest and highest temperature per station, each day by its report loaded last."""
+    columns = ["report_id", "station_id", "obs_date", "loaded_at", "temp_min_c", "temp_max_c"]
+    return stations.station_extremes(read_table(spark, tables_dir, "weather_reports", columns))
+
+
+WEATHER_STATION_EXTREMES_SQL = """
+SELECT station_id, MIN(temp_min_c) AS min_temp_c, MAX(temp_max_c) AS max_temp_c, COUNT(DISTINCT obs_date) AS n_days
+FROM (SELECT * FROM weather_reports
+      QUALIFY ROW_NUMBER() OVER (PARTITION BY station_id, obs_date
+                                 ORDER BY loaded_at DESC NULLS LAST, report_id DESC NULLS LAST) = 1)
+GROUP BY station_id
+"""

@@ -5,8 +5,8 @@ from __future__ import annotations
 import math
 import os
 
-TABLES = ["order_lines", "order_feed", "annual_reports", "weather_obs", "points_2d",
-          "points_3d", "text_lines", "integer_samples"]
+TABLES = ["order_lines", "order_feed", "annual_reports", "weather_obs", "weather_reports",
+          "points_2d", "points_3d", "text_lines", "integer_samples"]
 
 
 def data_root() -> str:

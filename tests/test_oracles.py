@@ -28,6 +28,7 @@ CASES = [
     (retail.combined_best_days, retail.COMBINED_BEST_DAYS_SQL),
     (retail.feed_daily_sales_batch, retail.FEED_DAILY_SALES_BATCH_SQL),
     (retail.retail_top_customers, retail.RETAIL_TOP_CUSTOMERS_SQL),
+    (retail.products_bought_together, retail.PRODUCTS_BOUGHT_TOGETHER_SQL),
     (reports.typed_sales_records, reports.TYPED_SALES_RECORDS_SQL),
     (reports.report_year_records, reports.REPORT_YEAR_RECORDS_SQL),
     (reports.report_year_total, reports.REPORT_YEAR_TOTAL_SQL),
@@ -47,11 +48,13 @@ CASES = [
     (corpus.corpus_statistics, corpus.CORPUS_STATISTICS_SQL),
     (corpus.balanced_parentheses, corpus.BALANCED_PARENTHESES_SQL),
     (corpus.unbalanced_lines_by_file, corpus.UNBALANCED_LINES_BY_FILE_SQL),
+    (corpus.file_keywords, corpus.FILE_KEYWORDS_SQL),
     (integers.prime_factors, integers.PRIME_FACTORS_SQL),
     (integers.distinct_prime_factors, integers.DISTINCT_PRIME_FACTORS_SQL),
     (integers.integer_sum_of_squares, integers.INTEGER_SUM_OF_SQUARES_SQL),
     (weather.weather_column_ranges, weather.WEATHER_COLUMN_RANGES_SQL),
     (weather.weather_complete_rows, weather.WEATHER_COMPLETE_ROWS_SQL),
+    (weather.weather_station_extremes, weather.WEATHER_STATION_EXTREMES_SQL),
     (points.points_feature_ranges, points.POINTS_FEATURE_RANGES_SQL),
     (points.points_minmax_scaled, points.POINTS_MINMAX_SCALED_SQL),
     (points.points_3d_minmax_scaled, points.POINTS_3D_MINMAX_SCALED_SQL),
