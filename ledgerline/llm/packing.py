@@ -107,8 +107,10 @@ def pack(spark: SparkSession, pieces: DataFrame, capacity: int = 4096) -> DataFr
     kept = [F.col(f"`{c}`") for c in pieces.columns]
     frame = pieces.select(F.struct(*kept).alias("row"), F.col("length").cast("long").alias("length"))
     row = frame.schema["row"].dataType.simpleString()
+    frame = work.write(frame, "pieces")  # pieces often come from Python; a task then needs one worker, not two
     ranked = work.write(frame.mapInArrow(lambda batches: _ranked(batches, capacity),
                                          f"row {row}, length long, part int, rank long"), "ranked")
+    work.drop("pieces")
     tasks = ranked.groupBy("length", "part").agg(F.count(F.lit(1)).alias("n"))
     before = F.sum("n").over(Window.partitionBy("length").orderBy("part").rowsBetween(Window.unboundedPreceding, -1))
     tasks = tasks.select("length", "part", F.coalesce(before, F.lit(0)).alias("before"))
