@@ -28,6 +28,8 @@ from ledgerline.llm.workspace import Workspace
 ANCHOR_BYTES = 24
 _BLOCK = 1 << 17
 _PLACE = np.uint64((1 << 20) - 1)
+#: The bytes around the anchors outweigh the texts, so the anchors take turns and only one part is on disk at a time.
+_TURNS = 2
 
 
 def remove_repeated_passages(spark: SparkSession, documents: DataFrame, min_bytes: int = 50,
@@ -49,15 +51,19 @@ def remove_repeated_passages(spark: SparkSession, documents: DataFrame, min_byte
     anchors = texts.select("id", "text").mapInArrow(
         lambda batches: _anchor_keys(batches, min_bytes), "id long, key long, mark byte")
     held = work.write(shared_keys(anchors), "shared-anchors")
-    by_id = held.groupBy("id").agg(F.collect_list("key").alias("keys"))
-    contexts = texts.select("id", "text_key", "text").join(by_id, "id").mapInArrow(
-        lambda batches: _contexts(batches, min_bytes),
-        "id long, text_key long, key long, starts array<int>, context binary, length int")
-    place = F.when(F.col("context").isNull(), F.xxhash64("id", "starts")).otherwise(F.col("key"))
-    spans = work.write(
-        contexts.repartition(place).sortWithinPartitions("key", "id").mapInArrow(
-            lambda batches: _repeated_spans(batches, min_bytes), "id long, text_key long, span long"),
-        "spans")
+    spans = None
+    for turn in range(_TURNS):
+        mine = held.where(F.pmod("key", F.lit(_TURNS)) == turn)
+        by_id = mine.groupBy("id").agg(F.collect_list("key").alias("keys"))
+        contexts = texts.select("id", "text_key", "text").join(by_id, "id").mapInArrow(
+            lambda batches: _contexts(batches, min_bytes),
+            "id long, text_key long, key long, starts array<int>, context binary, length int")
+        place = F.when(F.col("context").isNull(), F.xxhash64("id", "starts")).otherwise(F.col("key"))
+        found = work.write(
+            contexts.repartition(place).sortWithinPartitions("key", "id").mapInArrow(
+                lambda batches: _repeated_spans(batches, min_bytes), "id long, text_key long, span long"),
+            f"spans-{turn}")
+        spans = found if spans is None else spans.unionAll(found)
     work.drop("shared-anchors")
     by_text = spans.groupBy("id", "text_key").agg(F.collect_list("span").alias("spans"))
     joined = texts.join(by_text, ["id", "text_key"], "left").select("row", "text", "spans")
