@@ -86,8 +86,7 @@ class _Anchors:
 
     def __init__(self, block: Block, min_bytes: int, base: int = 0):
         self.data, self.base = block.data, base
-        singles = byte_names(block.data)
-        names = run_names(singles, ANCHOR_BYTES)
+        names = run_names(byte_names(block.data), ANCHOR_BYTES)
         ranked = (names & ~_PLACE) | np.arange(len(names), dtype=np.uint64)
         best = _sliding_min(ranked, min_bytes - ANCHOR_BYTES + 1)
         first, last = block.offsets[:-1], block.offsets[1:] - min_bytes
@@ -104,7 +103,14 @@ class _Anchors:
         following = np.append(self.starts[1:], len(best))
         self.lengths = np.minimum(following, last[self.owners] + 1) - self.starts
         self.keys = names[(best[self.starts] & _PLACE).astype(np.int64)]
-        self.singles, self.text_starts = singles, block.offsets
+        self.names, self.text_starts = names, block.offsets
+
+    def windows(self, starts: np.ndarray, min_bytes: int) -> np.ndarray:
+        """Names of the ``min_bytes`` bytes at ``starts``, from the shorter names that cover them."""
+        found, last = self.names[starts], min_bytes - ANCHOR_BYTES
+        for offset in (*range(ANCHOR_BYTES, last, ANCHOR_BYTES), last):
+            found = pair(found, self.names[starts + offset])
+        return found
 
 
 def _sliding_min(values: np.ndarray, width: int) -> np.ndarray:
@@ -159,9 +165,9 @@ def _contexts(batches: Iterator[pa.RecordBatch], min_bytes: int) -> Iterator[pa.
             hit = np.flatnonzero(_contained(mine, wanted))
             if not len(hit):
                 continue
-            windows = run_names(found.singles, min_bytes)
             start, length = found.starts[hit], found.lengths[hit]
-            name = pair(pair(windows[start], windows[start + length - 1]), length.astype(np.uint64))
+            ends = found.windows(start, min_bytes), found.windows(start + length - 1, min_bytes)
+            name = pair(pair(*ends), length.astype(np.uint64))
             owner = found.owners[hit] + first
             base = found.base - found.text_starts[found.owners[hit]]
             order = np.lexsort((start, name, owner))
