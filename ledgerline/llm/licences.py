@@ -38,20 +38,22 @@ def scan_licences(spark: SparkSession, documents: DataFrame, templates: Iterable
                   percent: int = 80, text_col: str = "text") -> DataFrame:
     """Columns of ``documents`` but the text, with licence, licence_score and licence_matches.
 
-    Every line and every paragraph of the text is a passage: letters and digits in
-    lower case, all else between words. A passage matches a template whose word
-    bigrams give a Dice coefficient of ``percent`` % or more. licence and
+    Every line and every paragraph of the text is a passage, and so is every run of as
+    many words as a template has: letters and digits in lower case, all else between
+    words. A passage matches a template whose word bigrams give a Dice coefficient of
+    ``percent`` % or more; of overlapping runs only the best one does. licence and
     licence_score are those of the best match, ties to the first name, else null;
     licence_matches counts the different passages that match. Null texts match
     nothing. The new columns replace columns of the same name.
 
     The numbers of bigrams bound the coefficient, so a passage is only compared with
-    templates of a similar size, and most passages with none.
+    templates of a similar size, and most passages with none. They also tell how many
+    bigrams of a template a run can lack, so runs are only compared around the longest ones.
     """
     work = Workspace(spark, "licences")
     share = percent / 100
     known = spark.createDataFrame(list(templates), "licence string, template string").select(
-        "licence", _bigrams(_words(F.col("template"))).alias("template"))
+        "licence", F.size(_words(F.col("template"))).alias("length"), _bigrams(_words(F.col("template"))).alias("template"))
     sizes = work.write(known.withColumn("size", F.explode(F.sequence(
         F.ceil(F.size("template") * share / (2 - share)).cast("int"),
         F.floor(F.size("template") * (2 - share) / share).cast("int")))), "templates")
@@ -72,7 +74,9 @@ def scan_licences(spark: SparkSession, documents: DataFrame, templates: Iterable
         "size", F.size("bigrams"))
     both = F.size(F.array_intersect("bigrams", "template"))
     score = 2 * both / (F.col("size") + F.size("template"))
-    matches = (found.join(F.broadcast(sizes), "size").withColumn("score", score).where(F.col("score") >= share)
+    whole = found.join(F.broadcast(sizes), "size").withColumn("score", score).where(F.col("score") >= share)
+    columns = ["text_key", "text_md5", "licence", "score", "passage"]
+    matches = (whole.select(columns).unionAll(_matching_runs(documents, known, share, text_col).select(columns))
                .groupBy("text_key", "text_md5").agg(
                    F.min(F.struct((-F.col("score")).alias("order"), "licence")).alias("best"),
                    F.count_distinct("passage").alias("matches")))
@@ -84,14 +88,58 @@ def scan_licences(spark: SparkSession, documents: DataFrame, templates: Iterable
     return judged.select(*kept, *(column.alias(name) for name, column in made.items()))
 
 
+def _matching_runs(documents: DataFrame, known: DataFrame, share: float, text_col: str) -> DataFrame:
+    """Runs of a template's length that match it, each the best among those that it overlaps."""
+    n = F.size("template")
+    by_length = F.sort_array(F.transform("template", lambda b: F.struct((-F.length(b)).alias("order"), b.alias("bigram"))))
+    rare = F.slice(by_length, F.lit(1), n - F.ceil(n * share / (2 - share)).cast("int") + 1)["bigram"]
+    known = known.where(n > 0).withColumn("rare", rare).withColumn("rare_words", F.transform("rare", lambda b: F.split(b, " ")))
+    texts = documents.select(F.xxhash64(F.col(text_col)).alias("text_key"), F.md5(F.col(text_col)).alias("text_md5"),
+                             F.lower(F.col(text_col)).alias("lowered"))
+    hinted = F.exists("rare_words", lambda pair: F.contains("lowered", pair[0]) & F.contains("lowered", pair[1]))
+    near = _computed(texts.join(F.broadcast(known), hinted), "words", _words(F.col("lowered"))).drop("lowered")
+    near = _computed(near.where(F.size("words") >= F.col("length")), "pairs", _pairs(F.col("words")))
+    near = near.where(F.arrays_overlap("pairs", "rare"))
+    places = F.filter(F.transform("pairs", lambda b, i: F.when(F.array_contains("rare", b), i + 1)), F.isnotnull)
+    last = F.size("words") - F.col("length") + 1
+    starts = F.array_sort(F.array_distinct(F.flatten(F.transform(places, lambda i: F.sequence(
+        F.greatest(F.lit(1), i - F.col("length") + 2), F.least(i, last))))))
+
+    def scored(start: Column) -> Column:
+        run = F.slice("pairs", start, F.col("length") - 1)
+        score = 2 * F.size(F.array_intersect(run, "template")) / (F.size(F.array_distinct(run)) + n)
+        return F.struct(start.alias("start"), score.alias("score"))
+
+    near = _computed(_computed(near, "starts", starts), "runs", F.filter(
+        F.transform("starts", scored), lambda run: run["score"] >= share))
+
+    def best(run: Column, i: Column) -> Column:
+        around = F.slice("runs", F.greatest(F.lit(1), i + 2 - F.col("length")), 2 * F.col("length"))
+        return ~F.exists(around, lambda other: (F.abs(other["start"] - run["start"]) < F.col("length")) & (
+            (other["score"] > run["score"]) | ((other["score"] == run["score"]) & (other["start"] < run["start"]))))
+
+    near = near.where(F.size("runs") > 0).withColumn("run", F.explode(F.filter("runs", best)))
+    return near.withColumns({"score": F.col("run.score"), "passage": F.array_join(
+        F.slice("words", F.col("run.start"), F.col("length")), " ")})
+
+
+def _computed(frame: DataFrame, name: str, column: Column) -> DataFrame:
+    """``frame`` with a column that is computed once a row, not again wherever a later step uses it."""
+    return frame.select("*", F.explode(F.array(column)).alias(name))
+
+
 def _words(text: Column) -> Column:
     clean = F.trim(F.regexp_replace(F.lower(text), r"[^\p{L}\p{N}]+", " "))
     return F.filter(F.split(clean, " "), lambda word: word != "")
 
 
+def _pairs(words: Column) -> Column:
+    """Each word but the last with its successor."""
+    return F.zip_with(F.slice(words, F.lit(1), F.greatest(F.size(words) - 1, F.lit(0))),
+                      F.slice(words, F.lit(2), F.greatest(F.size(words) - 1, F.lit(0))),
+                      lambda a, b: F.concat(a, F.lit(" "), b))
+
+
 def _bigrams(words: Column) -> Column:
     """Distinct pairs of neighbouring words."""
-    pairs = F.zip_with(F.slice(words, F.lit(1), F.greatest(F.size(words) - 1, F.lit(0))),
-                       F.slice(words, F.lit(2), F.greatest(F.size(words) - 1, F.lit(0))),
-                       lambda a, b: F.concat(a, F.lit(" "), b))
-    return F.array_distinct(pairs)
+    return F.array_distinct(_pairs(words))
