@@ -7,6 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerline.llm.alignment import align_tokens, count_links
 from ledgerline.llm.licences import scan_licences
 from ledgerline.llm.mixing import mix_sources
 from ledgerline.llm.near_copies import link_near_copies
@@ -15,10 +16,13 @@ from ledgerline.llm.quality import score_quality
 from ledgerline.llm.repeated_text import remove_repeated_passages
 from ledgerline.llm.search import nearest_vectors
 from ledgerline.llm.sharding import shard_documents
+from ledgerline.llm.subwords import MergeVocabulary, decode_ids, encode_texts
 from ledgerline.llm.toxicity import learn_toxicity, score_toxicity
 from ledgerline.llm.url_rules import host_words, judge_urls
 
 TOKENIZER = "word_bpe_49k.json"
+BYTE_TOKENIZER = "byte_bpe_50k.json"
+VOCABULARY = "piece_bpe_32k.model"
 
 #: Sites to leave out, and parts of them to keep after all.
 URL_RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}
@@ -101,3 +105,28 @@ def url_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
 def licence_notices(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The licence that each document states, if any."""
     return scan_licences(spark, _documents(spark, sf_dir, "doc_id", "text"))
+
+
+def aligned_tokens(spark: SparkSession, sf_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """How the tokens of a byte-level and a merge-type tokenizer line up in every document.
+
+    The folder with the tokenizer files defaults to the TOKENIZER_DIR environment variable.
+    """
+    folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
+    aligned, links = align_tokens(spark, _documents(spark, sf_dir, "doc_id", "text"), os.path.join(folder, BYTE_TOKENIZER),
+                                  MergeVocabulary.load(os.path.join(folder, VOCABULARY)))
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
+    counted = count_links(aligned.withColumn("groups_sha256", digest).drop("groups"), links)
+    return counted.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
+
+
+def subword_round_trip(spark: SparkSession, sf_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Token count of every document under a merge-type vocabulary, and hashes of its ids and decoded text.
+
+    The folder with the vocabulary file defaults to the TOKENIZER_DIR environment variable.
+    """
+    vocabulary = MergeVocabulary.load(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], VOCABULARY))
+    decoded = decode_ids(encode_texts(_documents(spark, sf_dir, "doc_id", "text"), vocabulary), vocabulary)
+    return decoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
+                          F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+                          F.sha2("decoded", 256).alias("decoded_sha256"))
