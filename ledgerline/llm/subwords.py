@@ -214,8 +214,8 @@ def decode_ids(frame: DataFrame, vocabulary: MergeVocabulary, ids_col: str = "id
 
 def _decode(batches: Iterator[pa.RecordBatch], vocabulary: MergeVocabulary) -> Iterator[pa.RecordBatch]:
     surfaces = vocabulary.surfaces
-    plain = [surface.removeprefix(b" ") if number != vocabulary.byte_ids[0x20] else surface
-             for number, surface in enumerate(surfaces)]
+    ordinary = {number for _, number in vocabulary.merges.values()}
+    plain = [surface.removeprefix(b" ") if number in ordinary else surface for number, surface in enumerate(surfaces)]
     silent = np.array([not surface for surface in surfaces])
     table = pa.array(surfaces + plain, pa.binary())  # the second half is for the first piece of a text
     for batch in batches:
