@@ -9,7 +9,6 @@ from __future__ import annotations
 import json
 import os
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -20,18 +19,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from ledgerline.llm.chunks import ChunkNumbers, Lists, cut, flat, sums
+from ledgerline.llm.chunks import BLANK, CHARACTER_KIND, OTHER, ChunkNumbers, Lists, cut, flat, sums
 from ledgerline.llm.frames import packed, unpacked
 from ledgerline.llm.subwords import MergeVocabulary
-from ledgerline.llm.textblocks import Block, list_array, text_blocks
+from ledgerline.llm.textblocks import Block, changed_blocks, list_array
 from ledgerline.llm.workspace import Workspace
 
 #: Bytes of text whose links are counted together before the shuffle.
-_BLOCK_BYTES = 4 << 20
+_BLOCK_BYTES = 2 << 20
 
 _COUNTS = ["n_a", "n_b", "n_groups", "n_links"]
 _LINKS = {"pairs": pa.int64(), "holders": pa.int32(), "places": pa.int32(), "numbers": pa.int32(), "times": pa.int32()}
-_BLANK, _LETTER, _DIGIT, _SIGN, _OTHER = range(5)
 
 
 def align_tokens(spark: SparkSession, documents: DataFrame, byte_tokenizer: str, vocabulary: MergeVocabulary,
@@ -114,18 +112,6 @@ def overlaps(ends_a: list[int], ends_b: list[int], group: tuple[int, int, int, i
         a, b = a + after_a, b + after_b
 
 
-@lru_cache(maxsize=1)
-def _kinds() -> np.ndarray:
-    """Kind of each ASCII byte; all that may be part of another character is _OTHER."""
-    kinds = np.full(256, _OTHER, np.int8)
-    kinds[:0x80] = _SIGN
-    kinds[[*range(65, 91), *range(97, 123)]] = _LETTER
-    kinds[48:58] = _DIGIT
-    kinds[[*range(0x09, 0x0E), 0x20]] = _BLANK
-    kinds[0x1C:0x20] = _OTHER  # not every library takes them for signs
-    return kinds
-
-
 def _token_edges(block: Block, vocabulary: MergeVocabulary) -> np.ndarray:
     """Places where a token of either tokenizer starts whatever the rest of the text is.
 
@@ -134,15 +120,15 @@ def _token_edges(block: Block, vocabulary: MergeVocabulary) -> np.ndarray:
     before, and where white space follows anything else.
     """
     data = block.data
-    kind = _kinds()[data]
+    kind = CHARACTER_KIND[data]
     before = np.ones(len(data), bool)
     old, new = kind[:-1], kind[1:]
-    change = (old != new) & (old != _BLANK) & (old != _OTHER) & (new != _OTHER) & ((data[:-1] != 0x27) | (new == _BLANK))
+    change = (old != new) & (old != BLANK) & (old != OTHER) & (new != OTHER) & ((data[:-1] != 0x27) | (new == BLANK))
     # white space beyond ASCII starts with one of these bytes
     far = np.zeros(len(data), bool)
     far[1:] |= data[:-1] == 0xC2
     far[2:] |= (data[:-2] >= 0xE1) & (data[:-2] <= 0xE3)
-    word_end = (data[:-1] >= 0x80) & ~far[:-1] & (new == _BLANK)
+    word_end = (data[:-1] >= 0x80) & ~far[:-1] & (new == BLANK)
     before[1:] = (change | word_end) & vocabulary.apart[data[:-1].astype(np.int64) << 8 | data[1:]]
     return before
 
@@ -189,13 +175,15 @@ def _align(batches: Iterator[pa.RecordBatch], settings: str, vocabulary: MergeVo
         _aligner[:] = [_Aligner(settings, vocabulary)]
     number = TaskContext.get().partitionId() << 32
     for batch in batches:
-        texts = batch.column("text")
-        texts = pc.if_else(pc.equal(pc.binary_length(texts), 0), "", pc.binary_join_element_wise("", texts, " "))
-        for block in text_blocks(texts, _BLOCK_BYTES):
+        for block in changed_blocks(batch.column("text"), _with_space, _BLOCK_BYTES):
             yield from _aligned_block(batch.column("row").slice(block.first, len(block)), block, number)
             number += 1
 
 
+def _with_space(texts: pa.Array) -> pa.Array:
+    return pc.if_else(pc.equal(pc.binary_length(texts), 0), "", pc.binary_join_element_wise("", texts, " "))
+
+
 def _aligned_block(rows: pa.Array, block: Block, number: int) -> Iterator[pa.RecordBatch]:
     """A row for each document, then one with the block's links."""
     aligner = _aligner[0]

@@ -10,7 +10,22 @@ import pyarrow as pa
 from ledgerline.llm.textblocks import Block
 
 #: Different chunks that a worker remembers before it starts afresh.
-REMEMBERED = 600_000
+REMEMBERED = 250_000
+
+BLANK, LETTER, DIGIT, SIGN, OTHER = range(5)
+
+
+def _kinds() -> np.ndarray:
+    kinds = np.full(256, OTHER, np.int8)
+    kinds[0x21:0x7F] = SIGN
+    kinds[[*range(65, 91), *range(97, 123)]] = LETTER
+    kinds[48:58] = DIGIT
+    kinds[[*range(0x09, 0x0E), 0x20]] = BLANK
+    return kinds
+
+
+#: Kind of each ASCII byte; control characters and parts of other characters are OTHER.
+CHARACTER_KIND = _kinds()
 
 
 class Lists:

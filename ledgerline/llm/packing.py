@@ -7,6 +7,7 @@ bounded size, and Spark places the pieces by their rank within a length.
 
 from __future__ import annotations
 
+import json
 import os
 from bisect import bisect_left, insort
 from collections.abc import Iterator
@@ -18,12 +19,13 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from ledgerline.llm.chunks import BLANK, CHARACTER_KIND, DIGIT, OTHER, ChunkNumbers, Lists, cut, flat, sums
 from ledgerline.llm.frames import packed, unpacked
-from ledgerline.llm.textblocks import LOWER, text_blocks
+from ledgerline.llm.textblocks import LOWER, Block, text_blocks
 from ledgerline.llm.workspace import Workspace
 
-#: Words that a worker remembers in each of its two generations.
-_CACHED_WORDS = 200_000
+_IS_BLANK = CHARACTER_KIND == BLANK
+_BLANKS = np.flatnonzero(_IS_BLANK).astype(np.uint8).tobytes()
 
 #: A bin as runs of equal lengths, longest first: ((length, how many), ...).
 Pattern = tuple[tuple[int, int], ...]
@@ -37,8 +39,9 @@ def token_pieces(documents: DataFrame, tokenizer_file: str, capacity: int = 4096
     text before it), length and ids (little-endian unsigned 32-bit). ``end_id`` ends
     every text; a null text is empty and has only that id.
 
-    The tokenizer must split at white space and ignore ASCII case, so that the ids of
-    a text are those of its words; each worker then encodes a word once.
+    The tokenizer must drop white space, ignore ASCII case and split letters, digits and
+    signs from each other, so that the ids of a text are those of its chunks; each worker
+    then encodes a chunk once. Special tokens within a text get their own ids.
     """
     with open(tokenizer_file, encoding="utf-8") as source:
         settings = source.read()  # travels with the job, so workers need no such file
@@ -49,51 +52,79 @@ def token_pieces(documents: DataFrame, tokenizer_file: str, capacity: int = 4096
     return unpacked(pieces, **{name: F.col(name) for name in ("piece", "start", "length", "ids")})
 
 
-class _WordIds:
-    """Ids by word. Words not used for a while are forgotten, so memory stays bounded."""
+class _ChunkIds:
+    """Ids by chunk: runs of letters or of signs, and single digits."""
 
     def __init__(self, settings: str):
+        self.settings = settings
         self.tokenizer = Tokenizer.from_str(settings)
-        self.recent: dict[bytes, bytes] = {}
-        self.older: dict[bytes, bytes] = {}
-
-    def of(self, words: set[bytes]) -> dict[bytes, bytes]:
-        found = {word: self.recent[word] for word in words & self.recent.keys()}
-        used = {word: self.older[word] for word in (words - found.keys()) & self.older.keys()}
-        new = list(words - found.keys() - used.keys())
-        encoded = self.tokenizer.encode_batch_fast([word.decode() for word in new], add_special_tokens=False)
-        used.update(zip(new, (np.array(x.ids, "<u4").tobytes() for x in encoded)))
-        if len(self.recent) + len(used) > _CACHED_WORDS:
-            self.recent, self.older = {}, self.recent
-        self.recent.update(used)
-        return found | used
+        self.special = [token["content"].lower().encode() for token in json.loads(settings)["added_tokens"]]
+        self.chunks = ChunkNumbers(self._learn, self._forget)
+        self._forget()
+
+    def _forget(self) -> None:
+        self.ids = Lists(np.uint32)
+
+    def _learn(self, new: list[bytes]) -> None:
+        coded = self.tokenizer.encode_batch_fast([chunk.decode() for chunk in new], add_special_tokens=False)
+        self.ids.extend(*flat([x.ids for x in coded], np.uint32))
+
+    def of(self, block: Block) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all texts, one after the other, and how many each has."""
+        data = LOWER[block.data]
+        before = _chunk_starts(data)
+        lower = data.tobytes()
+        for token in self.special:  # the tokenizer looks for these before it ignores case and splits
+            at = lower.find(token)
+            while at >= 0:
+                start, end = at, at + len(token)
+                while start and lower[start - 1] not in _BLANKS:
+                    start -= 1
+                while end < len(lower) and lower[end] not in _BLANKS:
+                    end += 1
+                before[start + 1:end] = False
+                data[start:end] = block.data[start:end]
+                at = lower.find(token, end)
+        kept = ~_IS_BLANK[data]
+        offsets = np.append(0, np.cumsum(kept))[block.offsets]
+        chunks, edges = cut(Block(block.first, data[kept], offsets), before[kept])
+        numbers = self.chunks.of(chunks)  # may make self.ids anew
+        ids, counts = self.ids.take(numbers)
+        return ids, sums(counts, edges)
+
+
+def _chunk_starts(data: np.ndarray) -> np.ndarray:
+    """Where a token starts whatever the rest is: next to white space, and between ASCII letters, digits and signs.
+
+    An apostrophe stays with the letters behind it, as endings like 's are tokens.
+    """
+    kind = CHARACTER_KIND[data]
+    old, new = kind[:-1], kind[1:]
+    plain = (old != OTHER) & (new != OTHER) & ((old != new) | (new == DIGIT)) & (data[:-1] != 0x27)
+    return np.append(True, plain | (old == BLANK) | (new == BLANK))[:len(data)]
 
 
-_word_ids: dict[int, _WordIds] = {}
+_chunk_ids: list[_ChunkIds] = []
 
 
 def _encode(batches: Iterator[pa.RecordBatch], settings: str, capacity: int, end_id: int) -> Iterator[pa.RecordBatch]:
     os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs a task on each core
-    if hash(settings) not in _word_ids:
-        _word_ids.clear()
-        _word_ids[hash(settings)] = _WordIds(settings)
-    lower, end, step = LOWER.tobytes(), np.uint32(end_id).tobytes(), 4 * capacity
+    if not _chunk_ids or _chunk_ids[0].settings != settings:
+        _chunk_ids[:] = [_ChunkIds(settings)]
     for batch in batches:
         for block in text_blocks(batch.column("text")):
-            texts = [text.translate(lower).replace(b"\n", b" ").replace(b"\t", b" ").split(b" ")
-                     for text in block.texts()]
-            known = _word_ids[hash(settings)].of({word for words in texts for word in words})
-            owner, piece, ids = [], [], []
-            for place, words in enumerate(texts):
-                whole = b"".join([known[word] for word in words]) + end
-                for number, at in enumerate(range(0, len(whole), step)):
-                    owner.append(block.first + place)
-                    piece.append(number)
-                    ids.append(whole[at:at + step])
+            ids, counts = _chunk_ids[0].of(block)
+            ids = np.insert(ids, np.cumsum(counts), end_id).astype("<u4")
+            counts = counts + 1
+            pieces = -(-counts // capacity)
+            owner = np.repeat(np.arange(len(block)), pieces)
+            piece = np.arange(len(owner)) - np.repeat(np.cumsum(pieces) - pieces, pieces)
+            length = np.minimum(capacity, counts[owner] - capacity * piece)
+            offsets = np.append(0, 4 * np.cumsum(length)).astype(np.int32)
             yield pa.RecordBatch.from_arrays([
-                batch.column("row").take(pa.array(owner)), pa.array(piece, pa.int32()),
-                pa.array([capacity * number for number in piece], pa.int64()),
-                pa.array([len(x) // 4 for x in ids], pa.int64()), pa.array(ids, pa.binary())],
+                batch.column("row").take(pa.array(block.first + owner)), pa.array(piece.astype(np.int32)),
+                pa.array(capacity * piece), pa.array(length),
+                pa.Array.from_buffers(pa.binary(), len(owner), [None, pa.py_buffer(offsets), pa.py_buffer(ids)])],
                 ["row", "piece", "start", "length", "ids"])
 
 

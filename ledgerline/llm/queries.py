@@ -19,6 +19,7 @@ from ledgerline.llm.sharding import shard_documents
 from ledgerline.llm.subwords import MergeVocabulary, decode_ids, encode_texts
 from ledgerline.llm.toxicity import learn_toxicity, score_toxicity
 from ledgerline.llm.url_rules import host_words, judge_urls
+from ledgerline.llm.workspace import Workspace
 
 TOKENIZER = "word_bpe_49k.json"
 BYTE_TOKENIZER = "byte_bpe_50k.json"
@@ -126,7 +127,9 @@ def subword_round_trip(spark: SparkSession, sf_dir: str, tokenizer_dir: str | No
     The folder with the vocabulary file defaults to the TOKENIZER_DIR environment variable.
     """
     vocabulary = MergeVocabulary.load(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], VOCABULARY))
-    decoded = decode_ids(encode_texts(_documents(spark, sf_dir, "doc_id", "text"), vocabulary), vocabulary)
+    encoded = encode_texts(_documents(spark, sf_dir, "doc_id", "text"), vocabulary)
+    # stored in between, so that a task needs one Python worker and not two
+    decoded = decode_ids(Workspace(spark, "subwords").write(encoded, "ids"), vocabulary)
     return decoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
                           F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
                           F.sha2("decoded", 256).alias("decoded_sha256"))

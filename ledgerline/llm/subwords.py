@@ -22,7 +22,7 @@ from sentencepiece.sentencepiece_model_pb2 import ModelProto
 
 from ledgerline.llm.chunks import ChunkNumbers, Lists, cut, flat, sums
 from ledgerline.llm.frames import packed, unpacked
-from ledgerline.llm.textblocks import list_array, text_blocks
+from ledgerline.llm.textblocks import changed_blocks, list_array
 
 #: Stands for a space in pieces.
 SPACE_MARK = "▁"
@@ -188,7 +188,7 @@ def _encode(batches: Iterator[pa.RecordBatch], vocabulary: MergeVocabulary) -> I
         _encoder[:] = [_Encoder(vocabulary)]
     encoder = _encoder[0]
     for batch in batches:
-        for block in text_blocks(vocabulary.as_symbols(batch.column("text"))):
+        for block in changed_blocks(batch.column("text"), vocabulary.as_symbols):
             before = np.ones(len(block.data), bool)
             before[1:] = vocabulary.apart[block.data[:-1].astype(np.int64) << 8 | block.data[1:]]
             chunks, edges = cut(block, before)

@@ -6,7 +6,7 @@ documents cost no per-document overhead and memory stays flat.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import lru_cache
 
@@ -65,6 +65,13 @@ def text_blocks(column: pa.Array, max_bytes: int = BLOCK_BYTES) -> Iterator[Bloc
         start = end
 
 
+def changed_blocks(column: pa.Array, change: Callable[[pa.Array], pa.Array], max_bytes: int = BLOCK_BYTES) -> Iterator[Block]:
+    """Blocks of the texts that ``change`` makes, which gets no more at once than a block holds."""
+    for some in text_blocks(column, max_bytes):
+        for block in text_blocks(change(column.slice(some.first, len(some))), 1 << 62):
+            yield Block(some.first, block.data, block.offsets)
+
+
 def mix(x: np.ndarray) -> np.ndarray:
     """Scramble 64-bit values; equal values stay equal."""
     x = (x ^ (x >> np.uint64(32))) * _ODD

@@ -20,6 +20,7 @@ def test_sequences_hold_every_token_once(spark):
     rng = random.Random(1)
     letters = "aàbcDEé.,'12 \n\tşİΣ漢"
     texts = ["".join(rng.choice(letters) for _ in range(rng.randint(0, 120))) for _ in range(150)] + [None, "", "a b " * 200]
+    texts += ["<|ENDOFTEXT|>", "x <|endoftext|>Y's <|StartOfText|> z", "DON'T 'sand' '5 .'S 2024 a1b2!?x", "Σ.ΑΣ Σ", "\x1c a\u00a0b\v\fc\r\nd", "e\u0301 \u0301x 1\u0301"]
     frame = spark.createDataFrame([(i // 2, t, "x") for i, t in enumerate(texts)], "doc_id long, text string, length string")
     pieces = token_pieces(frame, tokenizer_file(), capacity=64)
     assert pieces.columns == ["doc_id", "piece", "start", "length", "ids"]
