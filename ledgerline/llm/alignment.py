@@ -9,6 +9,7 @@ from __future__ import annotations
 import json
 import os
 from collections.abc import Iterator
+from itertools import accumulate
 
 import numpy as np
 import pandas as pd
@@ -21,13 +22,16 @@ from tokenizers import Tokenizer
 
 from ledgerline.llm.chunks import BLANK, CHARACTER_KIND, OTHER, ChunkNumbers, Lists, cut, flat, sums
 from ledgerline.llm.frames import packed, unpacked
-from ledgerline.llm.subwords import MergeVocabulary
+from ledgerline.llm.subwords import SPACE_MARK, MergeVocabulary
 from ledgerline.llm.textblocks import Block, changed_blocks, list_array
 from ledgerline.llm.workspace import Workspace
 
 #: Bytes of text whose links are counted together before the shuffle.
 _BLOCK_BYTES = 2 << 20
 
+#: Chunks that both tokenizers encode in one go.
+_LEARNED_AT_ONCE = 1000
+
 _COUNTS = ["n_a", "n_b", "n_groups", "n_links"]
 _LINKS = {"pairs": pa.int64(), "holders": pa.int32(), "places": pa.int32(), "numbers": pa.int32(), "times": pa.int32()}
 
@@ -148,22 +152,25 @@ class _Aligner:
         self.counts, self.pairs, self.groups = Lists(np.int64), Lists(np.int64), Lists(np.uint8)
 
     def _learn(self, new: list[bytes]) -> None:
-        texts = [chunk.decode("utf-8", "replace") for chunk in new]
-        counts, pairs, groups = [], [], []
-        for chunk, text, coded in zip(new, texts, self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)):
-            ids_a, ids_b = coded.ids, self.vocabulary.encode(text.replace("▁", " "))
-            ends_a = np.cumsum([self.sizes[x] for x in ids_a]).tolist()
-            surfaces = [self.vocabulary.surfaces[x] for x in ids_b]
-            ends_b = np.cumsum([len(surface) for surface in surfaces]).tolist()
-            slices = shared_groups(ends_a, ends_b)
-            links = [ids_a[a] << 32 | ids_b[b] for group in slices for a, b in overlaps(ends_a, ends_b, group)]
-            counts.append((len(ids_a), len(ids_b), len(slices), len(links), b"".join(surfaces) != chunk))
-            pairs.append(links)
-            groups.append("".join(f"{','.join(map(str, ids_a[a:to_a]))}|{','.join(map(str, ids_b[b:to_b]))};"
-                                  for a, to_a, b, to_b in slices).encode())
-        self.counts.extend(*flat(counts, np.int64))
-        self.pairs.extend(*flat(pairs, np.int64))
-        self.groups.extend(np.array([len(x) for x in groups]), np.frombuffer(b"".join(groups), np.uint8))
+        for at in range(0, len(new), _LEARNED_AT_ONCE):
+            some = new[at:at + _LEARNED_AT_ONCE]
+            texts = [chunk.decode("utf-8", "replace") for chunk in some]
+            coded = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+            counts, pairs, groups = zip(*map(self._aligned_chunk, some, texts, [x.ids for x in coded]))
+            self.counts.extend(*flat(counts, np.int64))
+            self.pairs.extend(*flat(pairs, np.int64))
+            self.groups.extend(np.array([len(x) for x in groups]), np.frombuffer(b"".join(groups), np.uint8))
+
+    def _aligned_chunk(self, chunk: bytes, text: str, ids_a: list[int]) -> tuple[tuple, list[int], bytes]:
+        """Counts, linked ids and groups of a chunk."""
+        ids_b = self.vocabulary.encode(text.replace(SPACE_MARK, " "))
+        surfaces = [self.vocabulary.surfaces[x] for x in ids_b]
+        ends_a = list(accumulate([self.sizes[x] for x in ids_a]))
+        ends_b = list(accumulate(map(len, surfaces)))
+        slices = shared_groups(ends_a, ends_b)
+        links = [ids_a[a] << 32 | ids_b[b] for group in slices for a, b in overlaps(ends_a, ends_b, group)]
+        groups = "".join([f"{','.join(map(str, ids_a[a:to_a]))}|{','.join(map(str, ids_b[b:to_b]))};" for a, to_a, b, to_b in slices])
+        return (len(ids_a), len(ids_b), len(slices), len(links), b"".join(surfaces) != chunk), links, groups.encode()
 
 
 _aligner: list[_Aligner] = []
