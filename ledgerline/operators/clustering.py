@@ -143,6 +143,26 @@ def kmeans_centres(df: DataFrame, cols: Sequence[str], k: int, seed: int = 1) ->
     return centres_frame(df.sparkSession, fitted, sizes)
 
 
+def segment(df: DataFrame, cols: Sequence[str], k: int, by: str, tries: int = 10) -> DataFrame:
+    """``df`` with ``segment``, its k-means cluster on scaled ``cols``, numbered by ascending mean of ``by``.
+
+    ``df`` should be a stored table, as it is read several times. A start that leaves a
+    cluster empty is given up for the next seed, unless there are too few different rows.
+    """
+    possible = min(k, df.select(*cols).distinct().limit(k).count())
+    if possible < 2:
+        return df.withColumn("segment", F.lit(0))
+    for seed in range(1, tries + 1):
+        feats, fitted = kmeans(df, cols, possible, seed)
+        assigned = assign(fitted, feats)
+        means = {r["cluster"]: r["mean"] for r in assigned.groupBy("cluster").agg(F.avg(by).alias("mean")).collect()}
+        if len(means) == possible:
+            break
+    order = sorted(means, key=lambda cluster: (means[cluster], cluster))
+    number = F.create_map(*(F.lit(x) for place, cluster in enumerate(order) for x in (cluster, place)))
+    return assigned.select(*df.columns, number[F.col("cluster")].alias("segment"))
+
+
 def label_cluster_scores(df: DataFrame, cols: Sequence[str], label: str, k: int, seed: int = 1,
                          target: str | None = None, score_name: str = "label_total") -> DataFrame:
     """Cluster on scaled ``cols`` plus the frequency-ranked label index, then score clusters.

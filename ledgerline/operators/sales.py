@@ -171,3 +171,23 @@ def products_bought_together(lines: DataFrame) -> DataFrame:
     return (pairs.join(sold.toDF("product_a", "n_a"), "product_a").join(sold.toDF("product_b", "n_b"), "product_b")
             .select("product_a", "product_b", "n_orders", (F.col("n_orders") / total).alias("support"),
                     (F.col("n_orders") * total / (F.col("n_a") * F.col("n_b"))).alias("lift")))
+
+
+def customer_activity(lines: DataFrame) -> DataFrame:
+    """How recently, how often and for how much each customer orders.
+
+    Only lines with a date, quantity and price count. ``customer`` is the name without
+    case and surrounding spaces; recency_days runs to the latest order day of all customers.
+    Lines are first summed per spelling and order, so a customer with a large share of
+    all lines is spread over many tasks.
+    """
+    usable = lines.dropna(subset=["orderdate", "quantityordered", "priceeach"])
+    orders = (usable.select("ordernumber", F.col("customername").alias("name"), order_day("orderdate").alias("day"),
+                            revenue("quantityordered", "priceeach").alias("revenue"))
+              .groupBy("name", "ordernumber").agg(F.max("day").alias("day"), F.sum("revenue").alias("revenue"))
+              .groupBy(customer_key("name").alias("customer"), "ordernumber")
+              .agg(F.max("day").alias("day"), F.sum("revenue").alias("revenue")))
+    customers = orders.groupBy("customer").agg(F.max("day").alias("day"), F.count("ordernumber").alias("n_orders"),
+                                               F.sum("revenue").alias("revenue"))
+    latest = usable.agg(F.max(order_day("orderdate"))).scalar()
+    return customers.select("customer", F.date_diff(latest, "day").alias("recency_days"), "n_orders", "revenue")

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.operators import quality, relational, sales
+from ledgerline.operators import clustering, quality, relational, sales
 from ledgerline.session import new_work_path
 from ledgerline.sources.exports import read_order_export
 from ledgerline.sources.tables import read_table, sql_over_views
@@ -264,3 +264,21 @@ SELECT product_a, product_b, n_orders, n_orders / total.n AS support,
        n_orders * total.n / (CAST(a.n AS DOUBLE) * b.n) AS lift
 FROM pairs JOIN sold a ON a.productcode = product_a JOIN sold b ON b.productcode = product_b, total
 """
+
+
+def customer_segments(spark: SparkSession, tables_dir: str, k: int = 5) -> DataFrame:
+    """Customers in ``k`` segments by how recently, how often and for how much they order."""
+    lines = _order_lines(spark, tables_dir, ["ordernumber", "customername", "orderdate", "quantityordered", "priceeach"])
+    customers = new_work_path(spark, "customers")
+    sales.customer_activity(lines).write.parquet(customers)
+    return clustering.segment(spark.read.parquet(customers), ["recency_days", "n_orders", "revenue"], k, by="revenue")
+
+
+CUSTOMER_ACTIVITY_SQL = """
+WITH usable AS (SELECT lower(trim(customername)) AS customer, ordernumber, CAST(orderdate AS DATE) AS day,
+                       CAST(quantityordered AS DOUBLE) * priceeach AS revenue
+                FROM order_lines WHERE orderdate IS NOT NULL AND quantityordered IS NOT NULL AND priceeach IS NOT NULL)
+SELECT customer, CAST((SELECT MAX(day) FROM usable) - MAX(day) AS INTEGER) AS recency_days,
+       COUNT(DISTINCT ordernumber) AS n_orders, SUM(revenue) AS revenue
+FROM usable GROUP BY customer
+"""
