@@ -10,6 +10,9 @@ from pyspark.sql import functions as F
 
 from ledgerline.llm.workspace import Workspace
 
+#: Share by which a shard may exceed the mean before equal texts are separated.
+_TOLERANCE = 0.01
+
 #: A slot, or a lane of one that is too heavy to stay whole.
 Unit = tuple[int, int]
 
@@ -23,9 +26,9 @@ def shard_documents(spark: SparkSession, documents: DataFrame, shards: int = 8,
     virtual_slot, shard and place (gapless from 0 within the shard), and the map
     (version, virtual_slot, lane, shard, bytes, documents). Given an ``earlier_map``,
     units stay where it has them unless the balance needs a move, and its version
-    goes up by one. Slots hash the text, so equal texts stay together; a slot above
-    a quarter of a shard is dealt out in lanes by id. A null text has no bytes. The
-    new columns replace columns of the same name.
+    goes up by one. Slots hash the text, so equal texts stay together. Only where the
+    balance can't be met otherwise, the heaviest slot of the fullest shard is dealt out
+    in lanes by id. A null text has no bytes. The new columns replace columns of the same name.
     """
     work = Workspace(spark, "sharding")
     others = [F.col(f"`{c}`") for c in documents.columns if c != text_col]
@@ -41,19 +44,12 @@ def shard_documents(spark: SparkSession, documents: DataFrame, shards: int = 8,
         "lane", F.pmod(F.xxhash64("id", "crc"), "lanes").cast("int"))
     units = {(r["slot"], r["lane"]): (r["bytes"], r["n"]) for r in in_lanes.groupBy("slot", "lane").agg(
         F.sum("size").alias("bytes"), F.count(F.lit(1)).alias("n")).collect()}
-    heavy = sum(r["bytes"] for r in weights) / shards / 4
-    whole = {r["slot"] for r in weights if r["bytes"] <= heavy}
-
     now, version = {}, 1
     if earlier_map is not None:
         for r in earlier_map.collect():  # as many rows as there are units
             now[(r["virtual_slot"], r["lane"])] = r["shard"]
             version = max(version, r["version"] + 1)
-    groups: dict[Unit, list[Unit]] = {}
-    for slot, lane in sorted(units):
-        groups.setdefault((slot, -1 if slot in whole else lane), []).append((slot, lane))
-    load = {key: sum(units[u][0] for u in members) for key, members in groups.items()}
-    home = balance(load, shards, {key: now[members[0]] for key, members in groups.items() if members[0] in now})
+    groups, home = _homes(units, shards, now)
 
     rows, places = [], [0] * shards
     for key, members in sorted(groups.items()):
@@ -71,6 +67,30 @@ def shard_documents(spark: SparkSession, documents: DataFrame, shards: int = 8,
     return placed.select(*kept, *(column.alias(name) for name, column in made.items())), table.drop("before")
 
 
+def _homes(units: dict[Unit, tuple[int, int]], shards: int, now: dict[Unit, int]) -> tuple[dict[Unit, list[Unit]], dict[Unit, int]]:
+    """Units that stay together, by their first one, and the shard of each such group.
+
+    All lanes of a slot stay together at first. While a shard exceeds the mean by more than
+    _TOLERANCE, its heaviest slot with several lanes is split.
+    """
+    split: set[int] = set()
+    most = (1 + _TOLERANCE) * sum(size for size, _ in units.values()) / shards
+    while True:
+        groups: dict[Unit, list[Unit]] = {}
+        for slot, lane in sorted(units):
+            groups.setdefault((slot, lane if slot in split else -1), []).append((slot, lane))
+        load = {key: sum(units[u][0] for u in members) for key, members in groups.items()}
+        home = balance(load, shards, {key: now[members[0]] for key, members in groups.items() if members[0] in now})
+        total = [0] * shards
+        for key, shard in home.items():
+            total[shard] += load[key]
+        fullest = total.index(max(total))
+        heavy = [(load[key], key[0]) for key, members in groups.items() if home[key] == fullest and len(members) > 1]
+        if total[fullest] <= most or not heavy:
+            return groups, home
+        split.add(max(heavy)[1])
+
+
 def balance(load: dict[Unit, int], shards: int, now: dict[Unit, int]) -> dict[Unit, int]:
     """A shard for each unit: units in ``now`` move only from shards above the mean, lightest first."""
     mean = sum(load.values()) / shards

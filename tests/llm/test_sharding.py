@@ -35,6 +35,18 @@ def test_shards(spark):
     assert grown.count() == len(made)
 
 
+def test_equal_texts_stay_together_while_shards_are_even(spark):
+    text = "one of many copies " * 10
+    made = [(i, "x" * (i % 50) + str(i)) for i in range(8000)]
+    total = sum(len(t) + 1 for _, t in made)
+    copies = round(total / 9 / len(text))  # half a shard of five
+    frame = spark.createDataFrame(made + [(10_000 + i, text) for i in range(copies)], "doc_id long, text string")
+    found = shard_documents(spark, frame, shards=5)[0].collect()
+    assert len({r.shard for r in found if r.doc_id >= 10_000}) == 1
+    sizes = [sum(r.size for r in found if r.shard == shard) for shard in range(5)]
+    assert max(sizes) - min(sizes) < 0.02 * sum(sizes) / 5
+
+
 def test_balance_keeps_what_fits():
     load = {(i, 0): 10 for i in range(12)}
     now = {(i, 0): i % 3 for i in range(12)}
