@@ -1,4 +1,4 @@
-"""Connected components of a link table, by repeated contraction."""
+"""Connected components of a link table, by contraction with pointer jumping."""
 
 from __future__ import annotations
 
@@ -9,30 +9,39 @@ from ledgerline.llm.workspace import Workspace
 
 
 def components(work: Workspace, links: DataFrame, name: str) -> DataFrame:
-    """(id, component) of every linked id; component is the smallest id it reaches.
+    """(id, component) of every id that reaches a smaller one; component is the smallest.
 
-    ``links`` has a and b. Each pass moves every id to its smallest neighbour and
-    keeps only links between different places, so long chains shrink geometrically
-    and a hub is a partial aggregate, never one task's list.
+    ``links`` has a and b. In each pass an id moves to its smallest neighbour, and from
+    there on as far as moves lead: each jump doubles the way, so that a chain whose ids
+    rise by thousands of links takes some ten jumps. Links between different places make
+    the next pass. A hub is a partial aggregate, never one task's list.
     """
     links = work.write(_between(links), f"{name}-links-0")
-    moves = []
+    placed, turn = links.select(F.col("a").alias("id"), F.col("b").alias("component")).where("false"), 0
     while not links.isEmpty():
+        turn += 1
         both = links.unionAll(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        move = work.write(both.groupBy("a").agg(F.least("a", F.min("b")).alias("to"))
-                          .select(F.col("a").alias("id"), "to"), f"{name}-moves-{len(moves)}")
-        moves.append(move)
+        move = _followed(work, both.groupBy("a").agg(F.min("b").alias("to")).where("to < a").toDF("id", "to"), f"{name}-moves-{turn}")
         at, then = move.toDF("a", "to_a"), move.toDF("b", "to_b")
-        links = work.write(_between(links.join(at, "a").join(then, "b").select(
-            F.col("to_a").alias("a"), F.col("to_b").alias("b"))), f"{name}-links-{len(moves)}")
-        work.drop(f"{name}-links-{len(moves) - 1}")
-    if not moves:
-        return links.select(F.col("a").alias("id"), F.col("b").alias("component"))
-    placed = moves[0].toDF("id", "component")
-    for move in moves[1:]:
-        placed = (placed.join(move.toDF("component", "next"), "component", "left")
-                  .select("id", F.coalesce("next", "component").alias("component")))
-    return work.write(placed, f"{name}-components")
+        after = links.join(at, "a", "left").join(then, "b", "left").select(
+            F.coalesce("to_a", "a").alias("a"), F.coalesce("to_b", "b").alias("b"))
+        links = work.write(_between(after), f"{name}-links-{turn}")
+        moved = placed.join(move.toDF("component", "to"), "component", "left").select("id", F.coalesce("to", "component").alias("component"))
+        placed = work.write(moved.unionAll(move.toDF("id", "component")), f"{name}-placed-{turn}") if turn > 1 else move.toDF("id", "component")
+        work.drop(f"{name}-links-{turn - 1}")
+    return placed
+
+
+def _followed(work: Workspace, move: DataFrame, name: str) -> DataFrame:
+    """Moves (id, to) that end where no move starts."""
+    jumps = 0
+    while True:
+        move = work.write(move, f"{name}-{jumps}")
+        further = move.join(move.toDF("to", "then"), "to")
+        if further.isEmpty():
+            return move
+        jumps += 1
+        move = move.join(move.toDF("to", "then"), "to", "left").select("id", F.coalesce("then", "to").alias("to"))
 
 
 def _between(links: DataFrame) -> DataFrame:

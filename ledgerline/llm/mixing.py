@@ -94,13 +94,17 @@ def _targets(sources: DataFrame, weights: Sequence[float], max_repeats: int) ->
 
 
 def repeat_taken(spark: SparkSession, documents: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                 **options) -> DataFrame:
-    """``documents`` as the mix takes them: each row as often as its text is taken."""
-    mixed = mix_sources(spark, documents, id_col=id_col, text_col=text_col, **options)
-    copies = mixed.where("taken > 0").groupBy(F.col(id_col).alias("mixed_id")).agg(
-        F.max((F.col("taken") / F.col("size")).cast("int")).alias("mixed_copies"))
-    joined = documents.join(copies, documents[id_col].eqNullSafe(copies["mixed_id"]))
-    return joined.withColumn("mixed_copy", F.explode(F.sequence(F.lit(1), "mixed_copies"))).select(*documents.columns)
+                 source_col: str = "source", **options) -> DataFrame:
+    """``documents`` as the mix takes them: each row as often as its text is taken.
+
+    Whole rows travel through the mix, so ids may repeat or be missing.
+    """
+    row = F.struct(*(F.col(f"`{c}`") for c in documents.columns))
+    mixed = mix_sources(spark, documents.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"),
+                                                F.col(source_col).alias("source"), row.alias("document")),
+                        id_col="id", text_col="text", source_col="source", **options)
+    copies = (F.col("taken") / F.col("size")).cast("int")
+    return mixed.where("taken > 0").select("document", F.explode(F.sequence(F.lit(1), copies))).select("document.*")
 
 
 def _sizes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

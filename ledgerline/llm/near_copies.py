@@ -66,16 +66,24 @@ def link_near_copies(spark: SparkSession, documents: DataFrame, percent: int = 7
 
 def keep_one_of_each(spark: SparkSession, documents: DataFrame, percent: int = 75, words: int = 5,
                      id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``documents`` with one document of each component, that of the smallest id.
+    """``documents`` with one row of each group of near copies: that of the smallest id.
 
-    Documents without an id stay unless a document with an id reaches them.
+    Texts decide, not ids: rows that share an id stay if their texts differ, repeated
+    rows go, and a row without an id stays if none of its copies has one. Rows without
+    a word are no copies of each other and all stay.
     """
-    linked = link_near_copies(spark, documents.select(id_col, text_col), percent, words, id_col, text_col)
-    spare = linked.where(F.col("component_id") < F.coalesce(F.col(id_col), F.lit(_NAMELESS)))
-    nameless = documents.where(F.col(id_col).isNull())
-    named = documents.where(F.col(id_col).isNotNull()).join(
-        spare.where(F.col(id_col).isNotNull()).select(id_col).distinct(), id_col, "left_anti")
-    return named.unionByName(nameless).select(*documents.columns)
+    work = Workspace(spark, "copies")
+    row, order = F.struct(*(F.col(f"`{c}`") for c in documents.columns)), F.struct(F.col(id_col).isNull(), F.col(id_col))
+    has_words = F.coalesce(F.col(text_col).rlike(r"[^\x20\x09-\x0D]"), F.lit(False))
+    # one row for each text, under a name made from it
+    named = documents.where(has_words).select(F.shiftrightunsigned(F.xxhash64(text_col), 2).alias("name"),
+                                              order.alias("order"), row.alias("row"))
+    texts = work.write(named.groupBy("name").agg(F.min_by("row", "order").alias("row")), "texts")
+    linked = link_near_copies(spark, texts.select("name", F.col(f"row.`{text_col}`").alias("text"), F.col(f"row.`{id_col}`").alias("id")),
+                              percent, words, "name", "text")
+    first = linked.groupBy("component_id").agg(F.min(F.struct(F.col("id").isNull().alias("nameless"), "id", "name")).alias("first"))
+    kept = texts.join(first.select("first.name"), "name", "left_semi").select("row.*")
+    return kept.unionAll(documents.where(~has_words))
 
 
 def _different_sets(slim: DataFrame) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+from collections import Counter
 
 from ledgerline.llm.mixing import mix_sources, repeat_taken
 
@@ -55,9 +56,16 @@ def test_targets_and_takings(spark):
 
 
 def test_rows_repeat_as_taken(spark):
-    frame = spark.createDataFrame([r for r in rows() if r[0] is not None][:-3], SCHEMA)
-    want = sum(r.taken // r.size for r in mix_sources(spark, frame).collect() if r.size)
-    assert repeat_taken(spark, frame).count() == want
+    made = rows() + [(None, "one two three", "few", None)] * 20 + [(1, "other text", "few", None)] * 2
+    frame = spark.createDataFrame(made, SCHEMA)
+    want = Counter()
+    for r in mix_sources(spark, frame).collect():
+        want[r.doc_id, r.source] += r.taken
+    found = Counter()
+    for r in repeat_taken(spark, frame).collect():
+        assert tuple(r) in made
+        found[r.doc_id, r.source] += len(r.text.split())
+    assert found == +want
 
 
 def test_empty_table(spark):

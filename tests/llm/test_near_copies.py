@@ -7,7 +7,9 @@ import re
 
 import pytest
 
+from ledgerline.llm.components import components
 from ledgerline.llm.near_copies import keep_one_of_each, link_near_copies
+from ledgerline.llm.workspace import Workspace
 
 UPPER = str.maketrans({chr(c): chr(c + 32) for c in range(65, 91)})
 
@@ -75,5 +77,22 @@ def test_one_of_each_stays(spark):
     assert kept == {component for _, _, component in brute_force(rows)}
 
 
+def test_one_row_stays_whatever_the_ids(spark):
+    text = " ".join(f"t{i}" for i in range(40))
+    rows = [(7, text), (7, text), (None, text), (9, text + " end"), (7, "alone here"), (None, "no id"), (None, "no id"), (None, None), (3, None), (3, " ")]
+    frame = spark.createDataFrame([(d, t, "x") for d, t in rows], "doc_id long, text string, name string")
+    found = keep_one_of_each(spark, frame)
+    assert found.columns == frame.columns
+    assert sorted(((r.doc_id, r.text) for r in found.collect()), key=repr) == sorted(
+        [(7, text), (7, "alone here"), (None, "no id"), (None, None), (3, None), (3, " ")], key=repr)
+
+
+def test_chain_of_rising_ids(spark):
+    work = Workspace(spark, "chain")
+    links = spark.createDataFrame([(i, i + 1) for i in range(1000)] + [(2001, 2000)], "a long, b long")
+    assert {r.id: r.component for r in components(work, links, "chain").collect()} == {i: 0 for i in range(1, 1001)} | {2001: 2000}
+    assert len(work._written) < 15
+
+
 def test_empty_table(spark):
     assert link_near_copies(spark, spark.createDataFrame([], "doc_id long, text string")).count() == 0
