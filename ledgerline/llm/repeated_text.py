@@ -47,15 +47,16 @@ def remove_repeated_passages(spark: SparkSession, documents: DataFrame, min_byte
     if not ANCHOR_BYTES <= min_bytes <= 255:
         raise ValueError(f"min_bytes must lie between {ANCHOR_BYTES} and 255")
     work = Workspace(spark, "repeated-text")
-    texts = packed(documents, id_col, text_col)
-    anchors = texts.select("id", "text").mapInArrow(
+    # ids may be missing or repeat, so id and text name a document where lists are gathered
+    texts = packed(documents, id_col, text_col).withColumn("name", F.xxhash64("id", "text_key"))
+    anchors = texts.select(F.col("name").alias("id"), "text").mapInArrow(
         lambda batches: _anchor_keys(batches, min_bytes), "id long, key long, mark byte")
     held = work.write(shared_keys(anchors), "shared-anchors")
     spans = None
     for turn in range(_TURNS):
         mine = held.where(F.pmod("key", F.lit(_TURNS)) == turn)
-        by_id = mine.groupBy("id").agg(F.collect_list("key").alias("keys"))
-        contexts = texts.select("id", "text_key", "text").join(by_id, "id").mapInArrow(
+        by_name = mine.groupBy(F.col("id").alias("name")).agg(F.collect_set("key").alias("keys"))
+        contexts = texts.join(by_name, "name").select("id", "text_key", "text", "keys").mapInArrow(
             lambda batches: _contexts(batches, min_bytes),
             "id long, text_key long, key long, starts array<int>, context binary, length int")
         place = F.when(F.col("context").isNull(), F.xxhash64("id", "starts")).otherwise(F.col("key"))
@@ -65,7 +66,7 @@ def remove_repeated_passages(spark: SparkSession, documents: DataFrame, min_byte
             f"spans-{turn}")
         spans = found if spans is None else spans.unionAll(found)
     work.drop("shared-anchors")
-    by_text = spans.groupBy("id", "text_key").agg(F.collect_list("span").alias("spans"))
+    by_text = spans.groupBy("id", "text_key").agg(F.collect_set("span").alias("spans"))
     joined = texts.join(by_text, ["id", "text_key"], "left").select("row", "text", "spans")
     row = joined.schema["row"].dataType.simpleString()
     cut = joined.mapInArrow(_cut, f"row {row}, n_bytes long, kept binary, "
