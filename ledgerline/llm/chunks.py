@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -64,20 +65,20 @@ def _with_room(array: np.ndarray, size: int) -> np.ndarray:
 class ChunkNumbers:
     """Numbers the different chunks that a worker meets; ``learn`` sees each new one once.
 
-    Beyond REMEMBERED chunks all are forgotten (``forget`` tells the owner), so memory stays bounded.
+    Beyond ``most`` chunks all are forgotten (``forget`` tells the owner), so memory stays bounded.
     """
 
-    def __init__(self, learn: Callable[[list[bytes]], None], forget: Callable[[], None]):
-        self.learn, self.forget = learn, forget
+    def __init__(self, learn: Callable[[list[bytes]], None], forget: Callable[[], None], most: int = REMEMBERED):
+        self.learn, self.forget, self.most = learn, forget, most
         self.numbers: dict[bytes, int] = {}
 
     def of(self, chunks: pa.Array) -> np.ndarray:
         """The number of each chunk."""
-        if len(self.numbers) > REMEMBERED:
+        if len(self.numbers) > self.most:
             self.numbers.clear()
             self.forget()
         coded = chunks.dictionary_encode()
-        different = coded.dictionary.to_pylist()
+        different = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
         found = list(map(self.numbers.get, different))
         new = [chunk for chunk, number in zip(different, found) if number is None]
         if new:
@@ -110,4 +111,4 @@ def sums(values: np.ndarray, edges: np.ndarray) -> np.ndarray:
 def flat(lists: Sequence[Sequence[int]], dtype) -> tuple[np.ndarray, np.ndarray]:
     """Lengths and consecutive values of ``lists``."""
     counts = np.fromiter(map(len, lists), np.int64, len(lists))
-    return counts, np.fromiter((x for one in lists for x in one), dtype, int(counts.sum()))
+    return counts, np.fromiter(chain.from_iterable(lists), dtype, int(counts.sum()))

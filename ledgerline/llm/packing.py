@@ -24,6 +24,9 @@ from ledgerline.llm.frames import packed, unpacked
 from ledgerline.llm.textblocks import LOWER, Block, text_blocks
 from ledgerline.llm.workspace import Workspace
 
+#: Different chunks that a worker remembers: few bytes each, as a chunk has few ids.
+_REMEMBERED = 1_000_000
+
 _IS_BLANK = CHARACTER_KIND == BLANK
 _BLANKS = np.flatnonzero(_IS_BLANK).astype(np.uint8).tobytes()
 
@@ -59,7 +62,7 @@ class _ChunkIds:
         self.settings = settings
         self.tokenizer = Tokenizer.from_str(settings)
         self.special = [token["content"].lower().encode() for token in json.loads(settings)["added_tokens"]]
-        self.chunks = ChunkNumbers(self._learn, self._forget)
+        self.chunks = ChunkNumbers(self._learn, self._forget, _REMEMBERED)
         self._forget()
 
     def _forget(self) -> None:
