@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import random
+import re
 
 from pyspark.sql import functions as F
 
@@ -32,3 +33,13 @@ def test_few_or_no_rows(spark):
     frame = spark.createDataFrame([(100, [1.0]), (101, [2.0])], "vec_id long, embedding array<float>")
     assert [tuple(r) for r in nearest_vectors(spark, frame, F.col("vec_id") == 100).collect()] == [(100, 1, 101, 2 * 1024 * 1024)]
     assert nearest_vectors(spark, frame.where("false"), F.lit(True)).count() == 0
+
+
+def test_plan_does_not_grow_with_the_queries(spark):
+    """Vectors of many lengths make many blocks; none of them may be named in the plan."""
+    def plan(lengths):
+        frame = spark.createDataFrame([(i, [1.0] * (1 + i % lengths)) for i in range(60)], "vec_id long, embedding array<double>")
+        analysed = nearest_vectors(spark, frame, F.lit(True))._jdf.queryExecution().analyzed().toString()
+        return re.sub(r"[0-9a-f]{12}|\d+", "", analysed)
+
+    assert plan(20) == plan(1)
