@@ -71,6 +71,17 @@ def test_text_lines_keep_blank_lines(spark):
     assert lines == sorted(["first line", "", "   ", "last\ttab ", "x"])
 
 
+def test_text_lines_list_a_folder_once(spark):
+    folder = tempfile.mkdtemp(prefix="ledgerline-text-")
+    for i in range(5):
+        write(os.path.join(folder, "articles"), f"{i}.txt", f"{i}\n")
+    write(os.path.join(folder, "articles"), "notes.md", "not read\n")
+    found = text_lines(spark, f"{folder}/articles/*.txt")
+    assert "InMemoryFileIndex(1 paths)" in found._jdf.queryExecution().executedPlan().toString()
+    assert sorted(r["line"] for r in found.collect()) == list("01234")
+    assert text_lines(spark, f"{folder}/*").count() == 6  # a folder that matches is read as well
+
+
 def test_empty_cells_and_empty_strings_differ(spark, tmp_path):
     from ledgerline.sources.csv import csv_with_schema
     from ledgerline.streaming.feed import stream_csv, wait_until_done
