@@ -68,6 +68,21 @@ def test_board_equals_batch_after_each_file(spark, workdir):
     assert final["2020-01-03"] == 60.0 and final["2019-05-01"] == 25.5 and final["None"] == 2.0
 
 
+def test_day_state_needs_few_partitions(spark, workdir):
+    """Each batch opens and stores every partition of the state, which holds one row per day."""
+    os.makedirs(f"{workdir}/in")
+    name, rows = next(iter(FILES.items()))
+    deliver(f"{workdir}/in", name, rows, time.time() - 10)
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "40")
+    try:
+        feed.day_totals_until_done(spark, f"{workdir}/in", f"{workdir}/ckpt", f"{workdir}/out")
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "40"
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert len([n for n in os.listdir(f"{workdir}/ckpt/state/0") if n.isdigit()]) == feed.DAY_PARTITIONS
+
+
 def test_rerun_without_new_files_changes_nothing(spark, workdir):
     watched = os.path.join(workdir, "in")
     os.makedirs(watched)
