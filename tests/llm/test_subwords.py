@@ -25,6 +25,12 @@ def made_up_texts():
     return ["".join(rng.choice(letters) for _ in range(rng.randint(1, 80))) for _ in range(300)]
 
 
+def test_many_texts_at_once():
+    vocabulary = MergeVocabulary.load(model_file())
+    texts = [text for text in [*ODD_TEXTS, *made_up_texts()] if text and "▁" not in text]
+    assert vocabulary.encode_all(texts) == [vocabulary.encode(text) for text in texts]
+
+
 def test_same_as_the_library(spark):
     library = SentencePieceProcessor(model_file=model_file())
     texts = [*ODD_TEXTS, *made_up_texts()]
